@@ -27,8 +27,7 @@ def parse_compact_date(col: Column) -> Column:
 
 def whole_seconds(text: Column) -> Column:
     """Parse text holding whole epoch seconds as a long; anything else gives NULL."""
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), F.try_to_number_long(trimmed))
+    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("long"))
 
 
 def epoch_to_timestamp(seconds: Column) -> Column:

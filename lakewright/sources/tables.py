@@ -66,3 +66,15 @@ def read_day_range(spark: SparkSession, path: str, day_col: str, start=None, end
 def select_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Keep the named columns, in the given order."""
     return df.select(*columns)
+
+
+def append_table(df: DataFrame, name: str, location: str) -> None:
+    """Append ``df`` to catalog table ``name``, creating it at ``location`` on first use.
+
+    Rows are matched to the table's columns by name.
+    """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        df.select(*spark.table(name).columns).write.insertInto(name)
+    else:
+        df.write.mode("append").format("parquet").option("path", location).saveAsTable(name)
