@@ -15,3 +15,11 @@ and ``plans`` wires them into named jobs over a folder of tables.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run on executors (Arrow batch jobs) are shipped by value, so
+# the package works on workers that do not have it installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
