@@ -58,7 +58,10 @@ def suppress_overlaps(candidates: DataFrame, iou: float = 0.4, score: float = 0.
 
     empty = F.filter(F.col("cs"), lambda x: F.lit(False))
     accepted = per_image.select("image_id", F.aggregate("cs", empty, step).alias("kept"))
-    return accepted.select("image_id", F.posexplode("kept").alias("pos", "b")).select(
+    # The outer form keeps Spark from inferring a non-empty filter that would
+    # evaluate the fold a second time; the first candidate is always accepted.
+    exploded = accepted.select("image_id", F.posexplode_outer("kept").alias("pos", "b"))
+    return exploded.filter(F.col("b").isNotNull()).select(
         "image_id", "b.idx", *[f"b.{c}" for c in BOX_FIELDS], "b.score", "b.class_id",
         (F.col("pos") + 1).cast("int").alias("rank"),
     )
