@@ -129,3 +129,71 @@ def detection_service_end_to_end(spark: SparkSession, data_dir: str) -> DataFram
                                       decoded.select("image_id", "ok", "error"), labelled)
     results.write.mode("append").parquet(run_folder(spark, "tables/service_results"))
     return results
+
+
+# DuckDB statements stating what the jobs return, used to test them.
+
+UPLOAD_ADMISSION_SQL = """
+WITH a AS (
+  SELECT image_id, received_at, timezone('UTC', received_at) AS t,
+         CASE WHEN NOT coalesce(CASE WHEN endpoint = 'process' THEN content_type IN ('image/jpeg', 'image/png')
+                                     ELSE content_type IN ('image/jpeg', 'image/png', 'image/jpg') END, false)
+                   THEN 'unsupported_type'
+              WHEN endpoint IS DISTINCT FROM 'process'
+                   AND (user_id IS NULL OR cam_id IS NULL OR "time" IS NULL OR metadata IS NULL)
+                   THEN 'missing_field' END AS reason
+  FROM uploads),
+n AS (
+  SELECT *, 'ml_celery_' || strftime(t, '%Y-%m-%d %H:%M:%S')
+            || CASE WHEN microsecond(t) % 1000000 <> 0
+                    THEN '.' || lpad(CAST(microsecond(t) % 1000000 AS VARCHAR), 6, '0') ELSE '' END
+            || '+00:00' AS name
+  FROM a),
+h AS (SELECT *, sha1(unhex('6ba7b8129dad11d180b400c04fd430c8') || encode(name)) AS d FROM n),
+i AS (
+  SELECT *, substr(d, 1, 8) || '-' || substr(d, 9, 4) || '-5' || substr(d, 14, 3) || '-'
+            || lower(printf('%x', 8 + (CAST('0x' || substr(d, 17, 1) AS INTEGER) % 4))) || substr(d, 18, 3)
+            || '-' || substr(d, 21, 12) AS tid
+  FROM h)
+SELECT image_id, reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN tid END AS task_id,
+       CASE WHEN reason IS NULL THEN '/storages/upload/' || strftime(t, '%Y-%m-%d') || '/' || tid || '.JPEG' END
+         AS upload_path,
+       CASE WHEN reason IS NULL THEN CAST(epoch_us(received_at) // 1000000 AS VARCHAR) || '.'
+            || lpad(CAST(epoch_us(received_at) % 1000000 AS VARCHAR), 6, '0') END AS start_upload
+FROM i
+"""
+
+STORED_IMAGES_SQL = f"""
+WITH a AS ({UPLOAD_ADMISSION_SQL})
+SELECT a.upload_path AS path, CAST(octet_length(arg_max(u.content, u.image_id)) AS BIGINT) AS length,
+       arg_max(u.content, u.image_id) AS content
+FROM a JOIN uploads u USING (image_id) WHERE a.accepted GROUP BY a.upload_path
+"""
+
+TASK_STATE_SQL = """
+SELECT task_id, written_at, status, "time", upload_result, detection_result, detection_draw_url, error, writes FROM (
+  SELECT *,
+         row_number() OVER (PARTITION BY task_id ORDER BY written_at DESC,
+                            (status.general_status IS DISTINCT FROM 'PENDING') DESC) AS rn,
+         count(DISTINCT (written_at, status, "time", upload_result, detection_result, detection_draw_url, error))
+           OVER (PARTITION BY task_id) AS writes
+  FROM task_events) WHERE rn = 1
+"""
+
+TASK_STATUS_LOOKUP_SQL = f"""
+WITH s AS ({TASK_STATE_SQL}),
+r AS (SELECT DISTINCT id FROM (SELECT task_id AS id FROM task_events UNION ALL SELECT upper(task_id) FROM task_events))
+SELECT r.id, s.task_id IS NOT NULL AS found, s.status.general_status AS general_status,
+       s.status.upload_status AS upload_status, s.status.detection_status AS detection_status,
+       CASE WHEN s.task_id IS NULL THEN 'not found' END AS message
+FROM r LEFT JOIN s ON r.id = s.task_id
+"""
+
+TASK_DAILY_COUNTS_SQL = f"""
+WITH s AS ({TASK_STATE_SQL})
+SELECT CAST(timezone('UTC', make_timestamptz(CAST(round(TRY_CAST("time".start_upload AS DOUBLE) * 1000000) AS BIGINT)))
+            AS DATE) AS day,
+       status.general_status AS general_status, count(*) AS tasks
+FROM s GROUP BY ALL
+"""
