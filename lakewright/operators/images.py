@@ -87,8 +87,11 @@ def _crop_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         out = {f.name: [] for f in CROP_SCHEMA.fields}
         for row in batch.to_pylist():
-            h, w = row["height"], row["width"]
-            img = np.frombuffer(row["pixels"], dtype=np.uint8).reshape(h, w, 3)
+            try:
+                h, w, rgb = _decode_any(row["content"])
+            except Exception:
+                continue
+            img = np.frombuffer(rgb, dtype=np.uint8).reshape(h, w, 3)
             for b in row["boxes"]:
                 y0, y1 = min(max(b["px_ymin"], 0), h), min(max(b["px_ymax"], 0), h)
                 x0, x1 = min(max(b["px_xmin"], 0), w), min(max(b["px_xmax"], 0), w)
@@ -104,18 +107,19 @@ def _crop_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         ]))
 
 
-def crop_detections(decoded: DataFrame, pixel_boxes: DataFrame) -> DataFrame:
+def crop_detections(uploads: DataFrame, pixel_boxes: DataFrame) -> DataFrame:
     """One crop per pixel box: rows ``[px_ymin, px_ymax)`` and columns ``[px_xmin, px_xmax)``.
 
     Bounds are clamped to the image first; an empty crop has size 0.  Boxes
-    are grouped per image (at most the detector's box limit) and joined once,
-    so image bytes travel once per image rather than once per box.
+    are grouped per image (at most the detector's box limit) and joined to the
+    compressed upload bytes, which travel once per image and are decoded
+    where the crops are cut, so decoded pixels never cross the network.
+    Images that do not decode give no crops.
     """
     boxes = pixel_boxes.groupBy("image_id").agg(
         F.collect_list(F.struct("idx", "px_ymin", "px_xmin", "px_ymax", "px_xmax")).alias("boxes")
     )
-    images = decoded.filter(F.col("ok")).select("image_id", "height", "width", "pixels")
-    return images.join(boxes, "image_id").mapInArrow(_crop_batches, CROP_SCHEMA)
+    return uploads.select("image_id", "content").join(boxes, "image_id").mapInArrow(_crop_batches, CROP_SCHEMA)
 
 
 RESIZED_SCHEMA = T.StructType([

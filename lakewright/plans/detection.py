@@ -113,10 +113,8 @@ def align_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crop_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """One pixel crop per accepted box of every decoded image."""
-    decoded = decoded_images(spark, data_dir)
-    sizes = decoded.filter(F.col("ok")).select("image_id", "height", "width")
-    boxes = detection.boxes_to_pixels(accepted_boxes(spark, data_dir), sizes)
-    return images.crop_detections(decoded, boxes)
+    boxes = detection.boxes_to_pixels(accepted_boxes(spark, data_dir), image_sizes(spark, data_dir))
+    return images.crop_detections(read_table(spark, data_dir, "uploads"), boxes)
 
 
 def annotate_images(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ def dated_blob_sink(blobs: DataFrame, store: str) -> None:
     greatest ``image_id`` is kept, as a later upload overwrites an earlier file.
     """
     latest = dedupe_by_key(blobs, ["path"], [F.col("image_id").desc()])
-    latest.select("path", "content", "day").repartition("day").write.mode("append").partitionBy("day").parquet(store)
+    latest.select("path", "content", "day").sortWithinPartitions("day").write.mode("append").partitionBy("day").parquet(store)
 
 
 def read_blob_store(spark: SparkSession, store: str) -> DataFrame:

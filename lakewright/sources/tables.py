@@ -39,14 +39,18 @@ def replace_table(df: DataFrame, name: str, location: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def time_partitioned_write(df: DataFrame, path: str, day_col: str, mode: str = "append") -> None:
+def time_partitioned_write(df: DataFrame, path: str, day_col: str, mode: str = "append",
+                           spread_by: list[str] | None = None) -> None:
     """Write ``df`` split into one folder per value of ``day_col``.
 
-    Readers that filter on ``day_col`` then touch only those folders.  Rows are
-    clustered by day first so each task writes few files.
+    Readers that filter on ``day_col`` then touch only those folders.  Rows
+    are range-partitioned by day and then by ``spread_by`` (default: all other
+    columns), so each task writes few day folders and a busy day is split over
+    several tasks instead of landing in one.
     """
+    spread = spread_by if spread_by is not None else [c for c in df.columns if c != day_col]
     (
-        df.repartition(day_col)
+        df.repartitionByRange(day_col, *spread)
         .write.mode(mode)
         .partitionBy(day_col)
         .parquet(path)
