@@ -56,7 +56,7 @@ def pricing_cdc_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def pricing_mart_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed pricing lake into the mart: parse the three times, count and append."""
     lake = spark.read.parquet(land_pricing_changes(spark, data_dir))
-    rows = billing.parse_pricing_times(lake.select(*PRICING_COLUMNS))
+    rows = billing.conform_schema(billing.parse_pricing_times(lake), billing.PRICING_TYPES)
     appended = append_with_count(rows, "pricing_mart", f"{shared_root(spark)}/tables/pricing_mart")
     audit = spark.createDataFrame([("pricing_mart", appended)], "table_name string, rows_appended long")
     audit.write.mode("append").parquet(f"{shared_root(spark)}/audit/mart_loads")

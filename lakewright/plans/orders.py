@@ -9,7 +9,7 @@ from lakewright.operators import messages
 from lakewright.operators.dedupe import dedupe_by_key
 from lakewright.plans.billing import append_with_count
 from lakewright.sources.blobs import fetch_blobs as fetch_blob_column
-from lakewright.sources.streams import topic_source
+from lakewright.sources.streams import publish, topic_source
 from lakewright.sources.tables import read_table
 from lakewright.streaming.fanout import land_split
 from lakewright.streaming.landing import run_to_end
@@ -166,8 +166,7 @@ def face_event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         "distance", "label", "track_id", "user_id", "search_group", "event_link",
     )
     out = messages.json_messages(events, body, FACE_EVENTS_CLEAN_TOPIC)
-    sink = run_folder(spark, f"topics/{FACE_EVENTS_CLEAN_TOPIC}")
-    out.write.mode("append").parquet(sink)
+    sink = publish(out, FACE_EVENTS_CLEAN_TOPIC, folder=run_folder(spark, "topics"))
     return spark.read.parquet(sink).select("topic", F.col("value").cast("string").alias("value"))
 
 

@@ -56,14 +56,18 @@ def topic_source(
     return df
 
 
-def topic_sink_options(topic: str, bootstrap_servers: str | None, folder: str | None) -> tuple[str, dict]:
-    """Format and options that publish ``key``/``value`` rows to ``topic``.
+def publish(df: DataFrame, topic: str, *, bootstrap_servers: str | None = None, folder: str | None = None) -> str:
+    """Publish ``key``/``value`` rows to ``topic``; returns where they went.
 
-    Kafka when servers are given; otherwise a Parquet folder per topic, which
-    keeps the same columns for offline runs.
+    Kafka when servers are given; otherwise a Parquet folder per topic under
+    ``folder`` holding the same columns, for offline runs and tests.
     """
+    rows = df.select("key", "value")
     if bootstrap_servers:
-        return "kafka", {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic}
+        rows.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save()
+        return f"kafka:{topic}"
     if not folder:
         raise ValueError("give bootstrap_servers or folder")
-    return "parquet", {"path": os.path.join(folder, topic)}
+    path = os.path.join(folder, topic)
+    rows.withColumn("topic", F.lit(topic)).write.mode("append").parquet(path)
+    return path

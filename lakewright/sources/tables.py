@@ -18,6 +18,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def inline_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small table from literal rows, for parameters and lookups rather than data."""
+    return spark.createDataFrame(rows, schema)
+
+
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet file or folder; filters and projections reach the scan."""
     return spark.read.parquet(path)

@@ -143,3 +143,54 @@ def test_current_state_stream_equals_batch(spark, sf0001):
     streamed = C.pricing_current_state(spark, sf0001)
     batch = current_pricing(read_table(spark, sf0001, "pricing_changes"))
     assert rows_of(streamed) == rows_of(batch.select(*streamed.columns))
+
+
+def test_current_state_restart_applies_nothing_twice(spark, sf0001, tmp_path):
+    from lakewright.operators.pricing import current_pricing
+    from lakewright.sources.streams import table_stream
+    from lakewright.streaming.landing import run_to_end
+    from lakewright.streaming.merge import current_rows, merge_changes_into
+
+    table, ck = str(tmp_path / "t"), str(tmp_path / "ck")
+    for _ in range(2):
+        run_to_end(merge_changes_into(current_pricing(table_stream(spark, sf0001, "pricing_changes")), table, ck))
+    got = current_rows(spark, table, ["order_id"])
+    _, want = duck(sf0001, "SELECT count(*), count(DISTINCT after.order_id) FROM pricing_changes WHERE after.order_id IS NOT NULL")
+    assert got.count() == want[0][1]
+    assert got.agg(F.sum("versions")).collect()[0][0] == want[0][0]
+
+
+def test_stream_picks_up_new_files_once(spark, sf0001, tmp_path):
+    """A restart on the same checkpoint merges a newly arrived file and re-applies nothing."""
+    import shutil
+
+    from lakewright.operators.pricing import current_pricing
+    from lakewright.streaming.landing import run_to_end
+    from lakewright.streaming.merge import current_rows, merge_changes_into
+
+    src = tmp_path / "in"
+    src.mkdir()
+    shutil.copy(f"{sf0001}/pricing_changes.parquet", src / "pricing_changes.parquet")
+    schema = spark.read.parquet(str(src / "pricing_changes.parquet")).schema
+    table, ck = str(tmp_path / "t"), str(tmp_path / "ck")
+
+    def run():
+        stream = (spark.readStream.schema(schema).option("pathGlobFilter", "pricing_changes.parquet")
+                  .option("recursiveFileLookup", "true").parquet(str(src)))
+        run_to_end(merge_changes_into(current_pricing(stream), table, ck))
+        return {r.order_id: r.versions for r in current_rows(spark, table, ["order_id"]).collect()}
+
+    first = run()
+    assert run() == first
+    (src / "later").mkdir()
+    shutil.copy(f"{sf0001}/pricing_changes.parquet", src / "later" / "pricing_changes.parquet")
+    assert run() == {k: 2 * v for k, v in first.items()}
+
+
+def test_topic_columns_strip_header(spark):
+    from lakewright.operators.cdc import topic_columns
+
+    df = spark.createDataFrame([(b"k", bytes.fromhex("0000000001020231"), "t", 1, 5)],
+                               "key binary, value binary, topic string, partition int, offset bigint")
+    r = topic_columns(df).collect()[0]
+    assert (r.topic, r.partition, r.offset, r.key, r.value) == ("t", "1", "5", "k", bytes.fromhex("020231"))
