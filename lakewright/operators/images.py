@@ -16,9 +16,40 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lakewright.functions.png import decode_png, image_kind
 
+# Decoded pixels are large; Arrow output batches are flushed at about this size.
+MAX_OUTPUT_BATCH_BYTES = 64 * 1024 * 1024
+
+
+class _Chunks:
+    """Collects output rows column-wise and hands out Arrow batches of bounded size."""
+
+    def __init__(self, schema: pa.Schema, max_bytes: int = MAX_OUTPUT_BATCH_BYTES):
+        self.schema = schema
+        self.max_bytes = max_bytes
+        self._reset()
+
+    def _reset(self) -> None:
+        self.cols = {f.name: [] for f in self.schema}
+        self.size = 0
+
+    def add(self, row: dict, nbytes: int = 0) -> pa.RecordBatch | None:
+        for name in self.cols:
+            self.cols[name].append(row.get(name))
+        self.size += nbytes + 64
+        return self.flush() if self.size >= self.max_bytes else None
+
+    def flush(self) -> pa.RecordBatch | None:
+        if not next(iter(self.cols.values())):
+            return None
+        batch = pa.RecordBatch.from_pydict(self.cols, schema=self.schema)
+        self._reset()
+        return batch
+
+
 DECODED_SCHEMA = T.StructType([
     T.StructField("image_id", T.LongType()),
     T.StructField("ok", T.BooleanType()),
@@ -47,22 +78,21 @@ def _decode_any(data: bytes | None) -> tuple[int, int, bytes]:
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    out = _Chunks(to_arrow_schema(DECODED_SCHEMA))
     for batch in batches:
-        ids = batch.column("image_id").to_pylist()
-        contents = batch.column("content").to_pylist()
-        ok, hs, ws, px, err = [], [], [], [], []
-        for data in contents:
+        for image_id, data in zip(batch.column("image_id").to_pylist(), batch.column("content").to_pylist()):
             try:
                 h, w, rgb = _decode_any(data)
-                ok.append(True), hs.append(h), ws.append(w), px.append(rgb), err.append(None)
+                row = {"image_id": image_id, "ok": True, "height": h, "width": w, "pixels": rgb}
             except Exception as exc:
-                ok.append(False), hs.append(None), ws.append(None), px.append(None)
-                err.append(str(exc) or type(exc).__name__)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(ok, pa.bool_()), pa.array(hs, pa.int32()),
-             pa.array(ws, pa.int32()), pa.array(px, pa.binary()), pa.array(err, pa.string())],
-            names=[f.name for f in DECODED_SCHEMA.fields],
-        )
+                rgb = b""
+                row = {"image_id": image_id, "ok": False, "error": str(exc) or type(exc).__name__}
+            ready = out.add(row, len(rgb))
+            if ready is not None:
+                yield ready
+    last = out.flush()
+    if last is not None:
+        yield last
 
 
 def decode_images(uploads: DataFrame) -> DataFrame:
@@ -84,8 +114,8 @@ CROP_SCHEMA = T.StructType([
 
 
 def _crop_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    out = _Chunks(to_arrow_schema(CROP_SCHEMA))
     for batch in batches:
-        out = {f.name: [] for f in CROP_SCHEMA.fields}
         for row in batch.to_pylist():
             try:
                 h, w, rgb = _decode_any(row["content"])
@@ -95,16 +125,16 @@ def _crop_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for b in row["boxes"]:
                 y0, y1 = min(max(b["px_ymin"], 0), h), min(max(b["px_ymax"], 0), h)
                 x0, x1 = min(max(b["px_xmin"], 0), w), min(max(b["px_xmax"], 0), w)
-                crop = img[y0:y1, x0:x1]
-                out["image_id"].append(row["image_id"])
-                out["idx"].append(b["idx"])
-                out["crop_height"].append(int(crop.shape[0]))
-                out["crop_width"].append(int(crop.shape[1]))
-                out["pixels"].append(np.ascontiguousarray(crop).tobytes())
-        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-            ("image_id", pa.int64()), ("idx", pa.int32()), ("crop_height", pa.int32()),
-            ("crop_width", pa.int32()), ("pixels", pa.binary()),
-        ]))
+                crop = np.ascontiguousarray(img[y0:y1, x0:x1])
+                ready = out.add({
+                    "image_id": row["image_id"], "idx": b["idx"], "crop_height": int(crop.shape[0]),
+                    "crop_width": int(crop.shape[1]), "pixels": crop.tobytes(),
+                }, crop.nbytes)
+                if ready is not None:
+                    yield ready
+    last = out.flush()
+    if last is not None:
+        yield last
 
 
 def crop_detections(uploads: DataFrame, pixel_boxes: DataFrame) -> DataFrame:
@@ -166,21 +196,21 @@ def resize_images(decoded: DataFrame, height: int, width: int, keep_aspect: bool
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = _Chunks(to_arrow_schema(RESIZED_SCHEMA))
         for batch in batches:
-            out = {f.name: [] for f in RESIZED_SCHEMA.fields}
             for row in batch.to_pylist():
                 img = np.frombuffer(row["pixels"], dtype=np.uint8).reshape(row["height"], row["width"], 3)
                 px, th, tw = resize_pixels(img, height, width, keep_aspect, pad)
-                out["image_id"].append(row["image_id"])
-                out["height"].append(int(px.shape[0]))
-                out["width"].append(int(px.shape[1]))
-                out["true_height"].append(th)
-                out["true_width"].append(tw)
-                out["pixels"].append(np.ascontiguousarray(px).tobytes())
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-                ("image_id", pa.int64()), ("height", pa.int32()), ("width", pa.int32()),
-                ("true_height", pa.int32()), ("true_width", pa.int32()), ("pixels", pa.binary()),
-            ]))
+                px = np.ascontiguousarray(px)
+                ready = out.add({
+                    "image_id": row["image_id"], "height": int(px.shape[0]), "width": int(px.shape[1]),
+                    "true_height": th, "true_width": tw, "pixels": px.tobytes(),
+                }, px.nbytes)
+                if ready is not None:
+                    yield ready
+        last = out.flush()
+        if last is not None:
+            yield last
 
     images = decoded.filter(F.col("ok")).select("image_id", "height", "width", "pixels")
     return images.mapInArrow(run, RESIZED_SCHEMA)

@@ -194,3 +194,36 @@ def test_inference_loads_model_per_worker(spark, sf001):
     n_ok = D.decode_images(spark, sf001).filter("ok").count()
     assert out.count() == 9 * n_ok
     assert out.filter((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+
+
+def test_resize_properties(spark):
+    import numpy as np
+
+    from lakewright.operators.images import nearest_indices, resize_images
+
+    assert list(nearest_indices(5, 5)) == [0, 1, 2, 3, 4]
+    assert list(nearest_indices(4, 7)) == [0, 1, 1, 2, 2, 3, 3]
+    assert list(nearest_indices(3, 1)) == [0]
+    img = np.arange(2 * 4 * 3, dtype=np.uint8).reshape(2, 4, 3)
+    df = spark.createDataFrame([(1, True, 2, 4, img.tobytes())], "image_id long, ok boolean, height int, width int, pixels binary")
+    r = resize_images(df, 8, 8, keep_aspect=True, pad=True).collect()[0]
+    assert (r.height, r.width, r.true_height, r.true_width) == (8, 8, 4, 8)
+    out = np.frombuffer(r.pixels, dtype=np.uint8).reshape(8, 8, 3)
+    assert (out[4:] == 0).all()
+    assert (out[0, 0] == img[0, 0]).all() and (out[3, 7] == img[1, 3]).all()
+    s = resize_images(df, 3, 5).collect()[0]
+    assert (s.height, s.width, s.true_height, s.true_width) == (3, 5, 3, 5)
+
+
+def test_image_files_scan_and_decode(spark, sf001, tmp_path):
+    from lakewright.operators.images import decode_images
+    from lakewright.sources.blobs import image_file_scan
+
+    uploads = duck(sf001, "SELECT image_id, content FROM uploads")[1]
+    for image_id, content in uploads[:5]:
+        (tmp_path / f"{image_id}.png").write_bytes(content)
+    files = image_file_scan(spark, str(tmp_path), "*.png")
+    named = files.select(F.regexp_extract("path", r"(\d+)\.png$", 1).cast("long").alias("image_id"), "content")
+    got = {r.image_id: r.ok for r in decode_images(named).collect()}
+    want = {r.image_id: r.ok for r in D.decode_images(spark, sf001).collect()}
+    assert got == {i: want[i] for i, _ in uploads[:5]}
