@@ -186,8 +186,14 @@ def merge_box_captions(candidates: DataFrame, categories: DataFrame, min_score:
 
 
 def fixed_length_batches(candidates: DataFrame, n: int = 50) -> DataFrame:
-    """Per image, the first ``n`` candidates by ``idx`` as arrays padded at the end with zeros."""
+    """Per image, the first ``n`` candidates by ``idx`` as arrays padded at the end with zeros.
+
+    Candidates past the first ``n`` of an image are dropped before the
+    grouping shuffle (a per-task group limit), so a group never exceeds ``n``.
+    """
     zero_box = F.struct(*[F.lit(0.0).alias(c) for c in BOX_FIELDS])
+    first_n = Window.partitionBy("image_id").orderBy("idx")
+    candidates = candidates.withColumn("__r", F.row_number().over(first_n)).filter(F.col("__r") <= n)
     grouped = candidates.groupBy("image_id").agg(
         F.slice(F.array_sort(F.collect_list(F.struct("idx", F.struct(*BOX_FIELDS).alias("box"), "score", "class_id"))),
                 1, n).alias("items")

@@ -34,15 +34,18 @@ def current_pricing(changes: DataFrame) -> DataFrame:
     return pricing_state_columns(agg)
 
 
-def pricing_state_columns(agg: DataFrame, prefix: str = "") -> DataFrame:
-    """Project aggregated versions to the 18 pricing columns plus ``last_ts_ms`` and ``versions``."""
+def pricing_state_expressions(prefix: str = "") -> dict[str, Column]:
+    """The 18 pricing columns, ``last_ts_ms`` and ``versions`` of aggregated versions, as expressions."""
     after = F.col(f"{prefix}best.after")
-    cols = []
+    cols = {}
     for c in PRICING_COLUMNS:
         v = after.getField(c)
-        cols.append((iso_instant(v) if c in TIME_COLUMNS else v).alias(c))
-    return agg.select(
-        *cols,
-        F.col(f"{prefix}best.ts_ms").alias("last_ts_ms"),
-        F.col(f"{prefix}versions").cast("long").alias("versions"),
-    )
+        cols[c] = iso_instant(v) if c in TIME_COLUMNS else v
+    cols["last_ts_ms"] = F.col(f"{prefix}best.ts_ms")
+    cols["versions"] = F.col(f"{prefix}versions").cast("long")
+    return cols
+
+
+def pricing_state_columns(agg: DataFrame, prefix: str = "") -> DataFrame:
+    """Project aggregated versions to the 18 pricing columns plus ``last_ts_ms`` and ``versions``."""
+    return agg.select(*[v.alias(k) for k, v in pricing_state_expressions(prefix).items()])

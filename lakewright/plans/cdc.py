@@ -96,23 +96,33 @@ def package_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert, update and delete events between the pricing state before July 2024 and now."""
+    """Insert, update and delete events between the pricing state before July 2024 and now.
+
+    Both snapshots come out of one aggregation per order (the old one over
+    messages committed before the cut-over), so the comparison is row-wise
+    and needs no join.
+    """
     changes = read_table(spark, data_dir, "pricing_changes").filter(F.col("after.order_id").isNotNull())
     early = F.col("ts_ms") < F.lit(SNAPSHOT_CUTOFF_MS)
     both = changes.groupBy(F.col("after.order_id").alias("order_id")).agg(
         *pricing.order_versions(changes, where=early, prefix="old_"),
         *pricing.order_versions(changes, prefix="new_"),
     )
-    old = pricing.pricing_state_columns(both.filter(F.col("old_best").isNotNull()), prefix="old_")
-    new = pricing.pricing_state_columns(both, prefix="new_")
-    diff = cdc.snapshot_changes(old, new, "order_id", PRICING_COLUMNS)
-    old_ts = old.select(F.col("order_id").alias("__o"), F.col("last_ts_ms").alias("old_ts_ms"))
-    new_ts = new.select(F.col("order_id").alias("__n"), F.col("last_ts_ms").alias("new_ts_ms"))
-    return (
-        diff.join(old_ts, diff["order_id"] == old_ts["__o"], "left")
-        .join(new_ts, diff["order_id"] == new_ts["__n"], "left")
-        .select("order_id", "change", "old_ts_ms", "new_ts_ms")
+    old = pricing.pricing_state_expressions("old_")
+    new = pricing.pricing_state_expressions("new_")
+    old_row = F.struct(*[old[c].alias(c) for c in PRICING_COLUMNS])
+    new_row = F.struct(*[new[c].alias(c) for c in PRICING_COLUMNS])
+    has_old, has_new = F.col("old_best").isNotNull(), F.col("new_best").isNotNull()
+    change = (
+        F.when(~has_old & has_new, F.lit("insert"))
+        .when(has_old & ~has_new, F.lit("delete"))
+        .when(has_old & has_new & ~old_row.eqNullSafe(new_row), F.lit("update"))
     )
+    return both.select(
+        "order_id", change.alias("change"),
+        F.when(has_old, F.col("old_best.ts_ms")).alias("old_ts_ms"),
+        F.when(has_new, F.col("new_best.ts_ms")).alias("new_ts_ms"),
+    ).filter(F.col("change").isNotNull())
 
 
 def table_growth_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.operators import messages
-from lakewright.operators.dedupe import dedupe_by_key
 from lakewright.plans.billing import append_with_count
 from lakewright.sources.blobs import fetch_blobs as fetch_blob_column
 from lakewright.sources.streams import publish, topic_source
@@ -180,28 +179,27 @@ def document_change_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy existing pricing documents, then follow their changes into a current document table.
 
     Snapshot reads (``op = r``) are the existing documents and inserts and
-    updates the change stream.  Documents are kept schemaless (VARIANT, from
-    the JSON of each change's after image); fields are read by path.  One row
+    updates the change stream.  Documents are kept schemaless: the JSON of
+    each change's after image, read as VARIANT, fields taken by path.  One row
     per document id: the newest document by commit time and position, and the
-    number of versions seen.
+    number of versions seen.  The newest version is found by aggregation, so
+    a much-changed document is reduced per task before the shuffle.
     """
     changes = read_table(spark, data_dir, "pricing_changes").filter(F.col("after").isNotNull())
-    docs = changes.select(
-        F.col("op"), "ts_ms", "partition", "offset",
-        F.try_parse_json(F.to_json("after")).alias("doc"),
-    ).withColumn("doc_id", F.try_variant_get("doc", "$.order_id", "string")).filter(F.col("doc_id").isNotNull())
-    latest = dedupe_by_key(
-        docs.withColumn("versions", F.count(F.lit(1)).over(Window.partitionBy("doc_id"))),
-        ["doc_id"],
-        [F.col("ts_ms").desc(), F.col("partition").desc(), F.col("offset").desc()],
+    docs = changes.select("op", "ts_ms", "partition", "offset", F.to_json("after").alias("json"))
+    keyed = docs.withColumn("doc_id", F.try_variant_get(F.try_parse_json("json"), "$.order_id", "string"))
+    latest = keyed.filter(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
+        F.max(F.struct("ts_ms", "partition", "offset", "op", "json")).alias("last"),
+        F.count(F.lit(1)).alias("versions"),
     )
+    doc = F.try_parse_json("last.json")
     return latest.select(
         "doc_id",
-        F.col("op").alias("last_op"),
-        F.col("ts_ms").alias("last_ts_ms"),
-        F.try_variant_get("doc", "$.package_type", "string").alias("package_type"),
-        F.try_variant_get("doc", "$.price", "bigint").alias("price"),
-        F.to_json("doc").alias("document"),
+        F.col("last.op").alias("last_op"),
+        F.col("last.ts_ms").alias("last_ts_ms"),
+        F.try_variant_get(doc, "$.package_type", "string").alias("package_type"),
+        F.try_variant_get(doc, "$.price", "bigint").alias("price"),
+        F.to_json(doc).alias("document"),
         F.col("versions").cast("long"),
     )
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakewright.operators.dedupe import dedupe_by_key
 
 
 def dated_blob_sink(blobs: DataFrame, store: str) -> None:
@@ -17,8 +16,12 @@ def dated_blob_sink(blobs: DataFrame, store: str) -> None:
 
     One object per path: when several rows share a path the one with the
     greatest ``image_id`` is kept, as a later upload overwrites an earlier file.
+    The winner of each path is found from ``(path, image_id)`` alone, with
+    partial aggregation, and the bytes are then joined on the unique
+    ``image_id``; many uploads sharing one path never send their bytes to one task.
     """
-    latest = dedupe_by_key(blobs, ["path"], [F.col("image_id").desc()])
+    winners = blobs.groupBy("path").agg(F.max("image_id").alias("image_id"))
+    latest = blobs.join(winners, ["path", "image_id"], "left_semi")
     latest.select("path", "content", "day").sortWithinPartitions("day").write.mode("append").partitionBy("day").parquet(store)
 
 
