@@ -134,19 +134,11 @@ def land_face_events(spark: SparkSession, data_dir: str) -> str:
     run = run_folder(spark, "lake/face_events")
     msgs = topic_source(spark, [FACE_EVENTS_TOPIC], landed_folder=data_dir)
     keep = [F.col("partition"), F.col("offset"), F.col("timestamp").alias("event_time")]
-    text = F.make_valid_utf8(F.col("value").cast("string"))
-    parsed = msgs.select(*keep, F.try_parse_json(text).alias("__v"))
-    is_object = F.coalesce(F.schema_of_variant("__v").startswith("OBJECT"), F.lit(False))
-    v = F.col("__v")
-    decoded = parsed.select(
-        "partition", "offset", "event_time", is_object.alias("__ok"),
-        *[messages.typed_field(v, p, t).alias(n) for n, p, t in FACE_EVENT_FIELDS],
-        F.when(v.isNull(), F.lit("not valid JSON")).otherwise(F.lit("not a JSON object")).alias("__reason"),
-    )
+    decoded = messages.decode_json_events(msgs, FACE_EVENT_FIELDS, keep)
+    good = F.col("decode_error").isNull()
     routes = {
-        "rows": (F.col("__ok"), ["partition", "offset", "event_time", *[n for n, _, _ in FACE_EVENT_FIELDS]],
-                 f"{run}/rows"),
-        "errors": (~F.col("__ok"), ["partition", "offset", F.col("__reason").alias("reason")], f"{run}/errors"),
+        "rows": (good, ["partition", "offset", "event_time", *[n for n, _, _ in FACE_EVENT_FIELDS]], f"{run}/rows"),
+        "errors": (~good, ["partition", "offset", F.col("decode_error").alias("reason")], f"{run}/errors"),
     }
     run_to_end(land_split(decoded, routes, f"{run}/checkpoint", f"{run}/audit"))
     return run

@@ -120,3 +120,16 @@ def test_document_ingest_keeps_latest(spark, sf001):
     _, n = duck(sf001, "SELECT count(DISTINCT after.order_id) FROM pricing_changes WHERE after IS NOT NULL")
     assert docs.count() == n[0][0]
     assert docs.filter(F.col("versions") < 1).count() == 0
+
+
+def test_json_events_route_bad_values(spark):
+    from lakewright.operators.messages import decode_json_events
+
+    # made-up messages for the test: an object, a cut-short object, an array and a wrong-typed field
+    values = [b'{"bbox": {"x1": 1, "y1": 2, "x2": 3, "y2": 4}, "distance": 0.5, "label": "Ann", "user_id": 7}',
+              b'{"bbox": {"x1": 1', b"[1, 2]", b'{"label": 5, "user_id": "7", "distance": 1}']
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "offset long, value binary")
+    out = {r.offset: r for r in decode_json_events(df, O.FACE_EVENT_FIELDS, [F.col("offset")]).collect()}
+    assert out[0].decode_error is None and (out[0].x1, out[0].y2, out[0].label, out[0].user_id) == (1, 4, "Ann", 7)
+    assert out[1].decode_error == "not valid JSON" and out[2].decode_error == "not a JSON object"
+    assert out[3].decode_error is None and (out[3].label, out[3].user_id, out[3].distance) == (None, None, 1.0)
