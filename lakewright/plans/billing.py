@@ -38,6 +38,12 @@ def billing_api_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
+def billing_api_failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed API page that did not succeed, with its offset, code and message."""
+    _, failures = billing.unwrap_api_response(read_table(spark, data_dir, "billing_api_pages"))
+    return failures
+
+
 def billing_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported records purchased in March 2024 (UTC), half-open."""
     df = read_table(spark, data_dir, "billing_export")
@@ -121,6 +127,10 @@ SELECT order_id, transaction_id, account_id, phone_number,
 FROM flat
 """
 
+API_FAILED_PAGES_SQL = """
+SELECT request_offset, code, msg FROM billing_api_pages WHERE code IS NULL OR code <> 200
+"""
+
 TIME_RANGE_SQL = """
 SELECT order_id, account_id, to_timestamp(CAST(purchase_date_time AS BIGINT)) AS purchase_time, price
 FROM billing_export

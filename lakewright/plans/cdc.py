@@ -18,7 +18,7 @@ from lakewright.plans.billing import BILLING_UTC_OFFSET_HOURS, append_with_count
 from lakewright.sources.streams import table_stream
 from lakewright.sources.tables import read_table, time_partitioned_write
 from lakewright.streaming.landing import land_stream, record_batch_counts, run_to_end
-from lakewright.streaming.merge import current_rows, merge_changes_into
+from lakewright.streaming.merge import compact, current_rows, merge_changes_into
 from lakewright.workspace import run_folder, shared_root
 
 # Captured source: database, schemas, tables (exact or chunk pattern) and operations.
@@ -72,6 +72,18 @@ def pricing_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rows(spark, f"{run}/table", ["order_id"])
 
 
+def pricing_state_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the pricing current-state stream, then fold its per-batch folders into one snapshot table.
+
+    Readers of a long-running current-state table otherwise re-resolve every
+    batch folder; the snapshot holds exactly one row per order.
+    """
+    run = run_folder(spark, "state/pricing_current")
+    state = pricing.current_pricing(table_stream(spark, data_dir, "pricing_changes"))
+    run_to_end(merge_changes_into(state, f"{run}/table", f"{run}/checkpoint"))
+    return compact(spark, f"{run}/table", ["order_id"], f"{run}/snapshot")
+
+
 def pricing_lake_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write pricing after images split by UTC purchase day and read the lake back."""
     changes = read_table(spark, data_dir, "pricing_changes")

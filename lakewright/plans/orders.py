@@ -76,6 +76,17 @@ def orders_cdc_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/lake").drop("batch_id")
 
 
+def car_orders_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undecodable car-order messages per partition and reason, from the landing's error output."""
+    run = land_car_orders(spark, data_dir)
+    errors = spark.read.parquet(f"{run}/errors")
+    return errors.groupBy("topic", "partition", "reason").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+    )
+
+
 def orders_mart_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the landed car-order rows to the car-orders mart in its ten-column layout."""
     run = land_car_orders(spark, data_dir)

@@ -194,3 +194,10 @@ def test_topic_columns_strip_header(spark):
                                "key binary, value binary, topic string, partition int, offset bigint")
     r = topic_columns(df).collect()[0]
     assert (r.topic, r.partition, r.offset, r.key, r.value) == ("t", "1", "5", "k", bytes.fromhex("020231"))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_added_jobs_match_sql(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    assert_matches_sql(C.pricing_state_compaction(spark, d), d, C.PRICING_CURRENT_SQL)
+    assert_matches_sql(B.billing_api_failed_pages(spark, d), d, B.API_FAILED_PAGES_SQL)

@@ -133,3 +133,21 @@ def test_json_events_route_bad_values(spark):
     assert out[0].decode_error is None and (out[0].x1, out[0].y2, out[0].label, out[0].user_id) == (1, 4, "Ann", 7)
     assert out[1].decode_error == "not valid JSON" and out[2].decode_error == "not a JSON object"
     assert out[3].decode_error is None and (out[3].label, out[3].user_id, out[3].distance) == (None, None, 1.0)
+
+
+def test_error_report_counts_damaged_messages(spark, sf001):
+    from collections import Counter
+
+    got = {(r.partition, r.reason): r.messages for r in O.car_orders_error_report(spark, sf001).collect()}
+    _, msgs = duck(sf001, """SELECT "partition", "value" FROM broker_messages
+                             WHERE topic = 'shopsrv.shop.car_orders' AND "value" IS NOT NULL""")
+    want = Counter()
+    for part, value in msgs:
+        try:
+            sid, body = split_frame(value)
+            if sid not in O.CAR_ORDER_VALUE_SCHEMAS:
+                raise AvroError(f"unknown schema id {sid}")
+            decode_record(body, O.CAR_ORDER_VALUE_SCHEMAS[sid])
+        except AvroError as exc:
+            want[(part, str(exc))] += 1
+    assert got == dict(want)
