@@ -98,3 +98,26 @@ def test_task_results_follow_the_rules(spark, sf001):
             continue
         want = [(repr(s) if repr(s) == str(float(s)) else str(s), pixels[(image_id, i)]) for _, i, s in sorted(ranks[image_id])]
         assert [(x.confidence_level, x.box) for x in r.results] == want
+
+
+def test_result_rules_on_hand_made_rows(spark):
+    import datetime as dt
+
+    from lakewright.operators.tasks import detection_results
+
+    ts = dt.datetime(2024, 3, 1, 12, 0, 0)
+    tasks = spark.createDataFrame([(1, "t1", ts), (2, "t2", ts), (3, "t3", ts), (4, "t4", ts)],
+                                  "image_id long, task_id string, received_at timestamp")
+    decoded = spark.createDataFrame([(1, True, None), (2, False, "cut short"), (3, True, None), (4, True, None)],
+                                    "image_id long, ok boolean, error string")
+    boxes = spark.createDataFrame(
+        [(3, 2, 0.75, "1,2,3,4", "Cycle", 1, True), (3, 1, 0.962, "5,6,7,8", "Jet", 4, True),
+         (4, 1, 0.9, "1,1,2,2", "N/A", 99, False)],
+        "image_id long, rank int, score double, box string, class_name string, class_id long, known boolean")
+    got = {r.image_id: r for r in detection_results(tasks, decoded, boxes).collect()}
+    assert got[1].status == "SUCCESS" and got[1].results is None and got[1].error is None
+    assert got[2].status == "FAILED" and got[2].results is None and "cut short" in got[2].error
+    assert got[3].status == "SUCCESS"
+    assert [tuple(x) for x in got[3].results] == [("0.962", "5,6,7,8", "Jet"), ("0.75", "1,2,3,4", "Cycle")]
+    assert got[4].status == "FAILED" and "99" in got[4].error
+    assert got[1].draw_path == "/storages/object_detection/2024-03-01/t1.JPEG"
