@@ -91,7 +91,7 @@ def pricing_lake_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
         *PRICING_COLUMNS, utc_date(iso_instant(F.col("purchase_date_time"))).alias("purchase_day")
     )
     path = run_folder(spark, "lake/pricing_by_day")
-    time_partitioned_write(rows, path, "purchase_day", mode="overwrite", spread_by=["order_id"])
+    time_partitioned_write(rows, path, "purchase_day", spread_by=["order_id"])
     schema = T.StructType(rows.schema.fields)
     return spark.read.schema(schema).parquet(path)
 

@@ -10,7 +10,7 @@ from lakewright.plans.billing import append_with_count
 from lakewright.sources.blobs import fetch_blobs as fetch_blob_column
 from lakewright.sources.streams import publish, topic_source
 from lakewright.sources.tables import read_table
-from lakewright.streaming.fanout import land_split
+from lakewright.streaming.fanout import land_split, run_split_to_end
 from lakewright.streaming.landing import run_to_end
 from lakewright.streaming.merge import current_rows, merge_changes_into
 from lakewright.workspace import run_folder, shared_root
@@ -66,14 +66,14 @@ def land_car_orders(spark: SparkSession, data_dir: str) -> str:
         "rows": (good, ["topic", "partition", "offset", "schema_id", *ORDER_COLUMNS], f"{run}/lake"),
         "errors": (~good, ["topic", "partition", "offset", F.col("decode_error").alias("reason")], f"{run}/errors"),
     }
-    run_to_end(land_split(decoded, routes, f"{run}/checkpoint", f"{run}/audit"))
+    run_split_to_end(spark, land_split(decoded, routes, f"{run}/checkpoint"), f"{run}/audit")
     return run
 
 
 def orders_cdc_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode framed Avro car-order changes by their own schema id and land the good rows."""
     run = land_car_orders(spark, data_dir)
-    return spark.read.parquet(f"{run}/lake").drop("batch_id")
+    return spark.read.parquet(f"{run}/lake")
 
 
 def car_orders_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,18 +151,18 @@ def land_face_events(spark: SparkSession, data_dir: str) -> str:
         "rows": (good, ["partition", "offset", "event_time", *[n for n, _, _ in FACE_EVENT_FIELDS]], f"{run}/rows"),
         "errors": (~good, ["partition", "offset", F.col("decode_error").alias("reason")], f"{run}/errors"),
     }
-    run_to_end(land_split(decoded, routes, f"{run}/checkpoint", f"{run}/audit"))
+    run_split_to_end(spark, land_split(decoded, routes, f"{run}/checkpoint"), f"{run}/audit")
     return run
 
 
 def face_event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed face events stamped with their message time; non-object values go to errors."""
-    return spark.read.parquet(f"{land_face_events(spark, data_dir)}/rows").drop("batch_id")
+    return spark.read.parquet(f"{land_face_events(spark, data_dir)}/rows")
 
 
 def face_event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish decoded face events as keyless JSON messages on the clean topic."""
-    events = spark.read.parquet(f"{land_face_events(spark, data_dir)}/rows").drop("batch_id")
+    events = spark.read.parquet(f"{land_face_events(spark, data_dir)}/rows")
     body = F.struct(
         F.struct("x1", "y1", "x2", "y2").alias("bbox"),
         "distance", "label", "track_id", "user_id", "search_group", "event_link",

@@ -44,7 +44,7 @@ def replace_table(df: DataFrame, name: str, location: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def time_partitioned_write(df: DataFrame, path: str, day_col: str, mode: str = "append",
+def time_partitioned_write(df: DataFrame, path: str, day_col: str, mode: str = "errorifexists",
                            spread_by: list[str] | None = None) -> None:
     """Write ``df`` split into one folder per value of ``day_col``.
 

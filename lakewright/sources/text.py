@@ -53,13 +53,15 @@ def external_text_table(spark: SparkSession, name: str, schema: str, path: str)
 
 
 def csv_partitioned_write(df: DataFrame, path: str, by: str, spread_by: list[str] | None = None) -> None:
-    """Overwrite a CSV dataset split into one folder per value of ``by``, each file with a header.
+    """Write a CSV dataset split into one folder per value of ``by``, each file with a header.
 
-    Rows are range-partitioned by ``by`` and then ``spread_by`` (default: the
-    other columns), so a large group is written by several tasks.
+    ``path`` must be new: a refresh writes a new folder and readers switch to
+    it, so the previous export is never half-replaced.  Rows are
+    range-partitioned by ``by`` and then ``spread_by`` (default: the other
+    columns), so a large group is written by several tasks.
     """
     spread = spread_by if spread_by is not None else [c for c in df.columns if c != by]
-    df.repartitionByRange(by, *spread).write.mode("overwrite").partitionBy(by).option("header", True).csv(path)
+    df.repartitionByRange(by, *spread).write.partitionBy(by).option("header", True).csv(path)
 
 
 def json_array_scan(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:

@@ -1,58 +1,43 @@
 """One stream, several outputs: good rows to a lake, bad rows to an error table.
 
-Each micro-batch is decoded once, kept in memory while it is written to every
-output, and written to a ``batch_id=<n>`` folder per output.  A batch that is
-replayed after a failure replaces its own folders, so outputs hold every
-message exactly once.  Row counts per batch and output go to an audit table
-laid out the same way.
+Each output is its own streaming query into Spark's file sink, with its own
+checkpoint, so every output holds each message exactly once across restarts
+and no output is ever rewritten.  The price is that the shared upstream work
+(decoding) runs once per output.  Row counts per batch go to an audit table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-BATCH_COLUMN = "batch_id"
+from lakewright.streaming.landing import land_stream, record_batch_counts, run_to_end
 
 
 def land_split(
     df: DataFrame,
     routes: Mapping[str, tuple[Column, Sequence[str | Column], str]],
-    checkpoint: str,
+    checkpoint_root: str,
     audit_path: str | None = None,
     *,
     available_now: bool = True,
     processing_time: str = "30 seconds",
-) -> StreamingQuery:
-    """Start a stream writing rows to several outputs.
-
-    ``routes`` maps an output name to ``(condition, columns, path)``.
-    """
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            counts = []
-            for name, (cond, cols, path) in routes.items():
-                obs = Observation(f"{name}_{batch_id}")
-                rows = batch.filter(cond).select(*cols).observe(obs, F.count(F.lit(1)).alias("rows"))
-                rows.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
-                counts.append((name, int(obs.get["rows"])))
-            if audit_path:
-                spark = batch.sparkSession
-                audit = spark.createDataFrame(counts, "output string, rows long")
-                audit.write.mode("overwrite").parquet(f"{audit_path}/{BATCH_COLUMN}={batch_id}")
-        finally:
-            batch.unpersist()
-
-    writer = df.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
-
-
-def read_output(df_reader, path: str) -> DataFrame:
-    """Rows of one output, without the batch folder column."""
-    return df_reader.parquet(path).drop(BATCH_COLUMN)
+) -> dict[str, StreamingQuery]:
+    """Start one landing stream per output; ``routes`` maps a name to ``(condition, columns, path)``."""
+    queries = {}
+    for name, (cond, cols, path) in routes.items():
+        queries[name] = land_stream(
+            df.filter(cond).select(*cols), path, f"{checkpoint_root}/{name}", name=name,
+            available_now=available_now, processing_time=processing_time,
+        )
+    return queries
+
+
+def run_split_to_end(spark: SparkSession, queries: Mapping[str, StreamingQuery], audit_path: str | None = None) -> None:
+    """Wait for every output stream to finish and record its per-batch counts."""
+    for name, query in queries.items():
+        run_to_end(query)
+        if audit_path:
+            record_batch_counts(spark, query, audit_path, name)
