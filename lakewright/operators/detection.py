@@ -8,8 +8,11 @@ so no group grows with the table.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 BOX_FIELDS = ["ymin", "xmin", "ymax", "xmax"]
 CANDIDATE_COLUMNS = ["image_id", "idx", *BOX_FIELDS, "score", "class_id"]
@@ -32,25 +35,13 @@ def box_iou(a: Column, b: Column) -> Column:
     return F.when((area_a > 0) & (area_b > 0) & (union > 0), inter / union).otherwise(F.lit(0.0))
 
 
-def suppress_overlaps(candidates: DataFrame, iou: float = 0.4, score: float = 0.6, k: int = 100) -> DataFrame:
-    """Greedy non-maximum suppression per image, across classes.
-
-    Candidates scoring above ``score`` are walked by score descending, then
-    ``idx`` ascending; a box is accepted unless its IoU with an already
-    accepted box exceeds ``iou``, and the walk stops at ``k`` accepted.  A
-    rejected box suppresses nothing, which is why this is a fold rather than a
-    self-join.  The fold runs as a Spark higher-order function over each
-    image's sorted candidate array, inside the JVM.  Output: accepted boxes
-    with ``rank``, their 1-based acceptance order.
-    """
-    kept = candidates.filter(F.col("score") > F.lit(score)).select(
+def _fold_per_image(kept: DataFrame, iou: float, k: int) -> DataFrame:
+    """Greedy suppression as a fold over each image's sorted candidate array, inside the JVM."""
+    packed = kept.select(
         "image_id",
-        F.struct(
-            (-F.col("score")).alias("neg_score"),
-            "idx", *BOX_FIELDS, "score", "class_id",
-        ).alias("c"),
+        F.struct((-F.col("score")).alias("neg_score"), "idx", *BOX_FIELDS, "score", "class_id").alias("c"),
     )
-    per_image = kept.groupBy("image_id").agg(F.array_sort(F.collect_list("c")).alias("cs"))
+    per_image = packed.groupBy("image_id").agg(F.array_sort(F.collect_list("c")).alias("cs"))
 
     def step(acc: Column, x: Column) -> Column:
         clash = F.exists(acc, lambda a: box_iou(a, x) > F.lit(iou))
@@ -67,6 +58,90 @@ def suppress_overlaps(candidates: DataFrame, iou: float = 0.4, score: float = 0.
     )
 
 
+ACCEPTED_SCHEMA = T.StructType([
+    T.StructField("image_id", T.LongType()),
+    T.StructField("idx", T.IntegerType()),
+    *[T.StructField(c, T.DoubleType()) for c in BOX_FIELDS],
+    T.StructField("score", T.DoubleType()),
+    T.StructField("class_id", T.LongType()),
+    T.StructField("rank", T.IntegerType()),
+])
+
+
+def _walk_sorted_images(kept: DataFrame, iou: float, k: int) -> DataFrame:
+    """Greedy suppression as a streaming walk over candidates sorted within each image.
+
+    Rows of one image are hash-partitioned together and sorted by score and
+    ``idx``; the walk keeps only the accepted boxes (at most ``k``) in memory,
+    so an image of any size is processed without holding its candidates, and
+    Spark's sort spills to disk as needed.  IoU is computed exactly as in the
+    fold.
+    """
+    ordered = kept.repartition("image_id").sortWithinPartitions("image_id", F.col("score").desc(), "idx")
+    arrow_schema = to_arrow_schema(ACCEPTED_SCHEMA)
+
+    def run(batches):
+        current, acc = None, []
+        for batch in batches:
+            out = {f.name: [] for f in ACCEPTED_SCHEMA.fields}
+            cols = {c: batch.column(c).to_pylist() for c in CANDIDATE_COLUMNS}
+            for i in range(batch.num_rows):
+                image = cols["image_id"][i]
+                if image != current:
+                    current, acc = image, []
+                if len(acc) >= k:
+                    continue
+                box = (cols["ymin"][i], cols["xmin"][i], cols["ymax"][i], cols["xmax"][i])
+                if any(_iou(a, box) > iou for a in acc):
+                    continue
+                acc.append(box)
+                for c in CANDIDATE_COLUMNS:
+                    out[c].append(cols[c][i])
+                out["rank"].append(len(acc))
+            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+
+    return ordered.select(*CANDIDATE_COLUMNS).mapInArrow(run, ACCEPTED_SCHEMA)
+
+
+def _area(b) -> float:
+    h, w = b[2] - b[0], b[3] - b[1]
+    return h * w if h > 0 and w > 0 else 0.0
+
+
+def _iou(a, b) -> float:
+    """IoU of two ``(ymin, xmin, ymax, xmax)`` tuples, the same arithmetic as ``box_iou``."""
+    ih = min(a[2], b[2]) - max(a[0], b[0])
+    iw = min(a[3], b[3]) - max(a[1], b[1])
+    inter = ih * iw if ih > 0 and iw > 0 else 0.0
+    area_a, area_b = _area(a), _area(b)
+    union = area_a + area_b - inter
+    return inter / union if area_a > 0 and area_b > 0 and union > 0 else 0.0
+
+
+def suppress_overlaps(candidates: DataFrame, iou: float = 0.4, score: float = 0.6, k: int = 100,
+                      max_fold_candidates: int = 10_000) -> DataFrame:
+    """Greedy non-maximum suppression per image, across classes.
+
+    Candidates scoring above ``score`` are walked by score descending, then
+    ``idx`` ascending; a box is accepted unless its IoU with an already
+    accepted box exceeds ``iou``, and the walk stops at ``k`` accepted.  A
+    rejected box suppresses nothing, which is why this is a sequential walk
+    rather than a self-join.  Output: accepted boxes with ``rank``, their
+    1-based acceptance order.
+
+    Images with at most ``max_fold_candidates`` candidates (every image a
+    detector with a box limit produces) are folded in the JVM with a Spark
+    higher-order function over the image's sorted array.  Larger images take
+    an exact streaming walk that holds only the accepted boxes.  Both paths
+    share one shuffle by ``image_id``.
+    """
+    kept = candidates.filter(F.col("score") > F.lit(score)).select(*CANDIDATE_COLUMNS)
+    sized = kept.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy("image_id")))
+    small = sized.filter(F.col("__n") <= max_fold_candidates).drop("__n")
+    large = sized.filter(F.col("__n") > max_fold_candidates).drop("__n")
+    return _fold_per_image(small, iou, k).unionByName(_walk_sorted_images(large, iou, k))
+
+
 def boxes_to_pixels(boxes: DataFrame, sizes: DataFrame) -> DataFrame:
     """Scale normalised boxes by their image's height and width, truncating toward zero.
 
