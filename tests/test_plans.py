@@ -19,7 +19,7 @@ JVM_ONLY = [
     B.billing_time_range, B.billing_attribute_filter, B.account_distinct_approx, B.billing_note_word_count,
     C.package_revenue_daily, C.snapshot_changes, C.table_growth_rate, C.pricing_topic_routing,
     C.cdc_capture_filter, C.topic_offset_rate, C.topic_tail,
-    D.category_table, D.validate_categories, D.label_lookup, D.detections_by_class,
+    D.category_table, D.validate_categories, D.detections_by_class,
     D.merge_box_captions, D.box_centers, D.score_histogram, D.fixed_length_batches, D.crop_keypoints,
     D.enclosing_boxes, D.augment_keypoints, D.keypoint_weights, D.skeleton_edges, D.regroup_annotations,
 ]
