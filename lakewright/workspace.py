@@ -21,9 +21,12 @@ def shared_root(spark: SparkSession) -> str:
     is then registered as its checkpoint folder.  Any other session without it
     is refused, because a machine-local folder is not shared by executors.
     """
+    root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = root or sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
@@ -31,7 +34,7 @@ def shared_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="lakewright-")
     sc.setCheckpointDir(root)
-    return (sc.getCheckpointDir() or root).rstrip("/")
+    return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
