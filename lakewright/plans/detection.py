@@ -106,7 +106,7 @@ def align_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw predictions (score above 0.2, top 20 per image) paired with the published boxes.
 
     The published boxes, those the service accepts after suppression, serve
-    as the reference side of each image.
+    as the comparison side of each image.
     """
     return detection.align_ground_truth(_boxes_only(spark, data_dir), accepted_boxes(spark, data_dir), 0.2, 20)
 

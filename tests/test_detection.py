@@ -37,7 +37,7 @@ def test_matches_sql_on_odd_rows(spark, odd, job, sql):
 
 
 def _greedy(boxes, iou_limit=0.4, floor=0.6, k=100):
-    """Plain-Python greedy suppression used as a brute-force reference."""
+    """Plain-Python greedy suppression, the brute-force version the job is checked against."""
     def area(b):
         h, w = b[2] - b[0], b[3] - b[1]
         return h * w if h > 0 and w > 0 else 0.0
