@@ -162,3 +162,27 @@ def route_by_map(topic: Column, mapping: Mapping[str, str]) -> Column:
     for src, dst in mapping.items():
         expr = F.when(topic == F.lit(src), F.lit(dst)).otherwise(expr)
     return expr
+
+
+def probe_rates(samples: DataFrame, key: str, time_col: str, value_col: str, n: int = 10) -> DataFrame:
+    """Per-second growth of a counter sampled over time, as a monitoring probe reports it.
+
+    For every key, consecutive samples give ``(value - previous value) div
+    (seconds - previous seconds)``, truncated, and NULL when no time passed;
+    the result is the mean of the last ``n`` such rates, truncated.  Samples
+    of several partitions of one key should be summed per time first.
+    """
+    w = Window.partitionBy(key).orderBy(time_col, value_col)
+    secs = F.unix_seconds(F.col(time_col))
+    prev_secs = F.lag(secs).over(w)
+    delta_v = F.col(value_col) - F.lag(value_col).over(w)
+    elapsed = secs - prev_secs
+    rated = samples.select(
+        key, time_col, value_col,
+        F.when(elapsed != 0, (delta_v / elapsed).cast("long")).alias("rate"),
+    ).filter(F.col("rate").isNotNull())
+    newest = Window.partitionBy(key).orderBy(F.col(time_col).desc(), F.col(value_col).desc())
+    last = rated.withColumn("__r", F.row_number().over(newest))
+    return last.filter(F.col("__r") <= n).groupBy(key).agg(
+        F.count(F.lit(1)).alias("samples"), F.avg("rate").cast("long").alias("rate")
+    )

@@ -138,3 +138,14 @@ def test_keypoint_normalisation_both_ways(spark):
     norm, bad2 = keypoints_to_normalised(pts, sizes)
     assert [(r.image_id, r.y, r.x) for r in norm.collect()] == [(2, 0.5, 0.1)]
     assert [r.image_id for r in bad2.collect()] == [1]
+
+
+def test_probe_rates_truncate_and_skip_zero_elapsed(spark):
+    from lakewright.operators.cdc import probe_rates
+
+    t = [dt.datetime(2024, 1, 1, 0, 0, s) for s in (0, 1, 1, 3, 6)]
+    df = spark.createDataFrame([("a", t[0], 0), ("a", t[1], 7), ("a", t[2], 9), ("a", t[3], 14), ("a", t[4], 15)],
+                               "k string, at timestamp, n long")
+    r = probe_rates(df, "k", "at", "n").collect()[0]
+    # rates 7, (zero elapsed: none), 2 (5 div 2), 0 (1 div 3); mean 3
+    assert (r.samples, r.rate) == (3, 3)
