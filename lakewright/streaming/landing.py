@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("query", T.StringType()),
@@ -58,8 +58,46 @@ def land_stream(
     return writer.start()
 
 
+class BatchCounts(StreamingQueryListener):
+    """Collects ``(query name, run id, batch id, input rows, landed rows)`` for every micro-batch.
+
+    Register it with ``spark.streams.addListener`` before starting queries;
+    the observed metric ``name`` of each query supplies the landed rows.
+    Unlike a query's recent progress, it keeps every batch.
+    """
+
+    def __init__(self, names: set[str] | None = None):
+        self.names = names
+        self.rows: list[tuple[str, str, int, int, int]] = []
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        for name, metrics in (p.observedMetrics or {}).items():
+            if self.names is None or name in self.names:
+                self.rows.append((name, str(p.runId), int(p.batchId), int(p.numInputRows), int(metrics["rows"])))
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+    def write(self, spark: SparkSession, audit_path: str) -> None:
+        """Append the collected counts to an audit table and start collecting afresh."""
+        rows, self.rows = self.rows, []
+        if rows:
+            spark.createDataFrame(rows, AUDIT_SCHEMA).write.mode("append").parquet(audit_path)
+
+
 def batch_row_counts(query: StreamingQuery, name: str = "landing") -> list[tuple[int, int, int]]:
-    """``(batch_id, input_rows, landed_rows)`` for the batches the query still remembers."""
+    """``(batch_id, input_rows, landed_rows)`` for the batches the query still remembers.
+
+    Queries remember their last ``spark.sql.streaming.numRecentProgressUpdates``
+    batches; use ``BatchCounts`` to keep every batch of a long-running stream.
+    """
     out = []
     for p in query.recentProgress:
         metrics = p.observedMetrics or {}

@@ -201,3 +201,29 @@ def test_added_jobs_match_sql(spark, request, folder):
     d = request.getfixturevalue(folder)
     assert_matches_sql(C.pricing_state_compaction(spark, d), d, C.PRICING_CURRENT_SQL)
     assert_matches_sql(B.billing_api_failed_pages(spark, d), d, B.API_FAILED_PAGES_SQL)
+
+
+def test_batch_counts_listener_sees_every_batch(spark, sf0001, tmp_path):
+    import time
+
+    from lakewright.streaming.landing import BatchCounts, land_stream, run_to_end
+
+    src = tmp_path / "in"
+    src.mkdir()
+    base = spark.read.parquet(f"{sf0001}/pricing_changes.parquet")
+    for i in range(3):
+        base.filter(F.pmod(F.col("offset"), F.lit(3)) == i).write.parquet(str(src / f"part{i}"))
+    stream = spark.readStream.schema(base.schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(str(src))
+    listener = BatchCounts({"audit_test"})
+    spark.streams.addListener(listener)
+    try:
+        q = run_to_end(land_stream(stream.select("offset"), str(tmp_path / "lake"), str(tmp_path / "ck"), name="audit_test"))
+        deadline = time.time() + 30
+        while len(listener.rows) < len(q.recentProgress) and time.time() < deadline:
+            time.sleep(0.2)
+    finally:
+        spark.streams.removeListener(listener)
+    assert sum(r[4] for r in listener.rows) == base.count()
+    assert sorted(r[2] for r in listener.rows) == list(range(len(listener.rows)))
+    listener.write(spark, str(tmp_path / "audit"))
+    assert spark.read.parquet(str(tmp_path / "audit")).count() >= 3
