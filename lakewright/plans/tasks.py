@@ -114,7 +114,12 @@ def detection_task_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detection_service_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Admit, store, decode, detect (stand-in model), suppress, label and publish task results."""
+    """Admit, store, decode, detect (stand-in model), suppress, label and publish task results.
+
+    Results and the annotations to draw on each analysed image (rectangles,
+    captions and anchors, with the drawing's path) are written side by side;
+    the results are returned.
+    """
     admitted = admitted_uploads(spark, data_dir)
     store_uploads(spark, admitted)
     process = admitted.filter(F.col("accepted") & (F.col("endpoint") == "process"))
@@ -125,8 +130,18 @@ def detection_service_end_to_end(spark: SparkSession, data_dir: str) -> DataFram
     labelled = detection.label_lookup(detection.boxes_to_pixels(kept, sizes), det.categories(spark, data_dir))
     results = tasks.detection_results(process.select("image_id", "task_id", "received_at"),
                                       decoded.select("image_id", "ok", "error"), labelled)
-    results.write.mode("append").parquet(run_folder(spark, "tables/service_results"))
-    return results
+    run = run_folder(spark, "tables/service")
+    results.write.parquet(f"{run}/results")
+    drawings = labelled.join(process.select("image_id", "task_id", "received_at"), "image_id").select(
+        "task_id", "image_id", "idx",
+        F.col("px_xmin").alias("x1"), F.col("px_ymin").alias("y1"),
+        F.col("px_xmax").alias("x2"), F.col("px_ymax").alias("y2"),
+        F.col("class_name").alias("caption"),
+        (F.col("px_xmin") + 5).alias("anchor_x"), (F.col("px_ymin") + 20).alias("anchor_y"),
+        tasks.dated_path(tasks.DRAW_ROOT, F.col("received_at"), F.col("task_id")).alias("draw_path"),
+    )
+    drawings.write.parquet(f"{run}/annotations")
+    return spark.read.parquet(f"{run}/results")
 
 
 # DuckDB statements stating what the jobs return, used to test them.
