@@ -174,18 +174,18 @@ def category_table(items: DataFrame, max_id: int = 90) -> DataFrame:
     The display name is preferred over the name.  When ``items`` has no rows
     at all, ids ``1..max_id`` are named ``category_<id>``.
     """
-    spark = items.sparkSession
     named = (
         items.filter((F.col("id") >= 1) & (F.col("id") <= max_id))
         .groupBy("id")
         .agg(F.min(F.struct("position", F.coalesce("display_name", "name").alias("label"))).alias("w"))
         .select(F.col("id").cast("int").alias("id"), F.col("w.label").alias("name"))
     )
-    any_item = items.limit(1).select(F.lit(1).alias("__any"))
+    # One global count decides whether the generated names are needed; no join.
     defaults = (
-        spark.range(1, max_id + 1)
+        items.agg(F.count(F.lit(1)).alias("__n"))
+        .filter(F.col("__n") == 0)
+        .select(F.explode(F.sequence(F.lit(1), F.lit(max_id))).alias("id"))
         .select(F.col("id").cast("int").alias("id"), F.concat(F.lit("category_"), F.col("id")).alias("name"))
-        .join(any_item, how="left_anti")
     )
     return named.unionByName(defaults)
 

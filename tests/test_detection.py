@@ -229,3 +229,13 @@ def test_image_files_scan_and_decode(spark, sf001, tmp_path):
     got = {r.image_id: r.ok for r in decode_images(named).collect()}
     want = {r.image_id: r.ok for r in D.decode_images(spark, sf001).collect()}
     assert got == {i: want[i] for i, _ in uploads[:5]}
+
+
+def test_category_defaults_only_for_an_empty_label_map(spark):
+    from lakewright.operators.detection import category_table
+
+    schema = "position int, id int, name string, display_name string, keypoints array<struct<id:int,label:string>>"
+    empty = category_table(spark.createDataFrame([], schema)).collect()
+    assert len(empty) == 90 and {r.name for r in empty if r.id == 7} == {"category_7"}
+    one = category_table(spark.createDataFrame([(0, 3, "/m/x", None, None), (1, 3, "/m/y", "Y", None), (2, 95, "z", None, None)], schema))
+    assert [tuple(r) for r in one.collect()] == [(3, "/m/x")]
