@@ -73,6 +73,7 @@ def test_export_price_sentinel_and_bad_values(spark):
     cols = ["order_id", "transaction_id", "account_id", "phone_number", "purchase_date_time", "start_date_time",
             "end_date_time", "payment_method", "price", "package_type", "package_id", "camera_sn", "service",
             "info_service", "service_status"]
+    # made-up billing record for the test; a later copy has a service text missing a key
     info = '{"en": "a", "noteEn": null, "noteVi": "L\\u01b0u", "vi": "b"}'
     base = ["o", "t", "a", "p", "0", "0", "0", "m", "null", "k", "i", "c", "s", info, 1]
     zero = list(base)
@@ -91,6 +92,7 @@ def test_export_price_sentinel_and_bad_values(spark):
 def test_api_service_all_or_nothing(spark):
     from lakewright.operators.billing import normalize_billing_api
 
+    # made-up service maps for the test
     df = spark.createDataFrame(
         [
             ({"en": "a", "noteEn": "b", "vi": "d"},),

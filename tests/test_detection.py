@@ -164,6 +164,7 @@ def test_bad_images_fail_only_their_row(spark):
     def chunk(kind, body):
         return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body) & 0xFFFFFFFF)
 
+    # made-up 2x2 image for the test, then cut-short, empty and junk versions of it
     raw = b"".join(b"\x00" + bytes([10, 20, 30, 40, 50, 60]) for _ in range(2))
     png = b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", struct.pack(">IIBBBBB", 2, 2, 8, 2, 0, 0, 0)) + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b"")
     df = spark.createDataFrame([(1, png), (2, png[:-12]), (3, b""), (4, b"junk")], "image_id long, content binary")

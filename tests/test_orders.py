@@ -106,6 +106,7 @@ def test_published_events_parse_back(spark, sf001):
 def test_fetch_reports_errors_per_row(spark, sf001, tmp_path):
     from lakewright.sources.blobs import fetch_blobs
 
+    # made-up file and links for the test
     f = tmp_path / "a.bin"
     f.write_bytes(b"abc")
     df = spark.createDataFrame([(f"file://{f}",), (str(tmp_path / "missing"),), (None,), ("https://example.invalid/x",)], "url string")

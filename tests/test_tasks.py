@@ -105,6 +105,7 @@ def test_result_rules_on_hand_made_rows(spark):
 
     from lakewright.operators.tasks import detection_results
 
+    # made-up tasks, decode outcomes and boxes for the test
     ts = dt.datetime(2024, 3, 1, 12, 0, 0)
     tasks = spark.createDataFrame([(1, "t1", ts), (2, "t2", ts), (3, "t3", ts), (4, "t4", ts)],
                                   "image_id long, task_id string, received_at timestamp")
