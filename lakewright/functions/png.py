@@ -41,42 +41,53 @@ def _chunks(data: bytes):
 
 
 def _unfilter(raw: memoryview, height: int, row_bytes: int, bpp: int) -> np.ndarray:
-    """Undo the per-row PNG filters; returns ``height x row_bytes`` uint8."""
+    """Undo the per-row PNG filters; returns ``height x row_bytes`` uint8.
+
+    None and Up are whole-row NumPy operations and Sub is a per-channel
+    cumulative sum; Average and Paeth depend on the byte to their left, so
+    they run as plain integer loops, which is far quicker than indexing
+    NumPy scalars.
+    """
     if len(raw) < height * (row_bytes + 1):
         raise ValueError("image data is shorter than the image")
     out = np.zeros((height, row_bytes), dtype=np.uint8)
-    prior = np.zeros(row_bytes, dtype=np.int32)
+    prior = np.zeros(row_bytes, dtype=np.uint8)
     for y in range(height):
         start = y * (row_bytes + 1)
         ftype = raw[start]
-        line = np.frombuffer(raw[start + 1:start + 1 + row_bytes], dtype=np.uint8).astype(np.int32)
+        line = np.frombuffer(raw[start + 1:start + 1 + row_bytes], dtype=np.uint8)
         if ftype == 0:
             cur = line
         elif ftype == 2:
-            cur = (line + prior) & 0xFF
+            cur = line + prior
         elif ftype == 1:
-            cur = line.copy()
-            for i in range(bpp, row_bytes):
-                cur[i] = (cur[i] + cur[i - bpp]) & 0xFF
+            if row_bytes % bpp == 0:
+                cur = line.reshape(-1, bpp).cumsum(axis=0, dtype=np.uint64).astype(np.uint8).reshape(-1)
+            else:
+                vals = line.tolist()
+                for i in range(bpp, row_bytes):
+                    vals[i] = (vals[i] + vals[i - bpp]) & 0xFF
+                cur = np.array(vals, dtype=np.uint8)
         elif ftype == 3:
-            cur = line.copy()
-            for i in range(row_bytes):
-                left = cur[i - bpp] if i >= bpp else 0
-                cur[i] = (cur[i] + ((left + prior[i]) >> 1)) & 0xFF
+            vals, up = line.tolist(), prior.tolist()
+            for i in range(min(bpp, row_bytes)):
+                vals[i] = (vals[i] + (up[i] >> 1)) & 0xFF
+            for i in range(bpp, row_bytes):
+                vals[i] = (vals[i] + ((vals[i - bpp] + up[i]) >> 1)) & 0xFF
+            cur = np.array(vals, dtype=np.uint8)
         elif ftype == 4:
-            cur = line.copy()
-            for i in range(row_bytes):
-                a = int(cur[i - bpp]) if i >= bpp else 0
-                b = int(prior[i])
-                c = int(prior[i - bpp]) if i >= bpp else 0
-                p = a + b - c
-                pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-                pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
-                cur[i] = (cur[i] + pred) & 0xFF
+            vals, up = line.tolist(), prior.tolist()
+            for i in range(min(bpp, row_bytes)):
+                vals[i] = (vals[i] + up[i]) & 0xFF
+            for i in range(bpp, row_bytes):
+                a, b, c = vals[i - bpp], up[i], up[i - bpp]
+                pa, pb, pc = abs(b - c), abs(a - c), abs(a + b - c - c)
+                vals[i] = (vals[i] + (a if pa <= pb and pa <= pc else (b if pb <= pc else c))) & 0xFF
+            cur = np.array(vals, dtype=np.uint8)
         else:
             raise ValueError(f"unknown filter type {ftype}")
         out[y] = cur
-        prior = cur
+        prior = out[y]
     return out
 
 
