@@ -240,3 +240,49 @@ def test_category_defaults_only_for_an_empty_label_map(spark):
     assert len(empty) == 90 and {r.name for r in empty if r.id == 7} == {"category_7"}
     one = category_table(spark.createDataFrame([(0, 3, "/m/x", None, None), (1, 3, "/m/y", "Y", None), (2, 95, "z", None, None)], schema))
     assert [tuple(r) for r in one.collect()] == [(3, "/m/x")]
+
+
+def _encode_png(img, color, ftype):
+    """Minimal PNG encoder for the test: one filter type on every row, 8-bit samples."""
+    import struct
+    import zlib
+
+    import numpy as np
+
+    def chunk(kind, body):
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body) & 0xFFFFFFFF)
+
+    h, w, c = img.shape
+    rows, prior = [], np.zeros(w * c, dtype=np.int64)
+    for y in range(h):
+        cur = img[y].reshape(-1).astype(np.int64)
+        out = []
+        for i in range(len(cur)):
+            a = int(cur[i - c]) if i >= c else 0
+            b = int(prior[i])
+            d = int(prior[i - c]) if i >= c else 0
+            pred = {0: 0, 1: a, 2: b, 3: (a + b) >> 1}.get(ftype)
+            if ftype == 4:
+                p = a + b - d
+                pa, pb, pc = abs(p - a), abs(p - b), abs(p - d)
+                pred = a if pa <= pb and pa <= pc else (b if pb <= pc else d)
+            out.append((int(cur[i]) - pred) & 0xFF)
+        rows.append(bytes([ftype] + out))
+        prior = cur
+    header = struct.pack(">IIBBBBB", w, h, 8, color, 0, 0, 0)
+    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(b"".join(rows))) + chunk(b"IEND", b"")
+
+
+@pytest.mark.parametrize("ftype", [0, 1, 2, 3, 4])
+@pytest.mark.parametrize("color,channels", [(0, 1), (2, 3), (4, 2), (6, 4)])
+def test_png_filters_and_colour_types(ftype, color, channels):
+    import numpy as np
+
+    from lakewright.functions.png import decode_png
+
+    rng = np.random.default_rng(ftype * 10 + color)
+    img = rng.integers(0, 256, (7, 9, channels)).astype(np.uint8)
+    h, w, rgb = decode_png(_encode_png(img, color, ftype))
+    want = np.repeat(img[:, :, :1], 3, axis=2) if channels <= 2 else img[:, :, :3]
+    assert (h, w) == (7, 9)
+    assert rgb == np.ascontiguousarray(want).tobytes()
