@@ -122,3 +122,40 @@ def test_result_rules_on_hand_made_rows(spark):
     assert [tuple(x) for x in got[3].results] == [("0.962", "5,6,7,8", "Jet"), ("0.75", "1,2,3,4", "Cycle")]
     assert got[4].status == "FAILED" and "99" in got[4].error
     assert got[1].draw_path == "/storages/object_detection/2024-03-01/t1.JPEG"
+
+
+def test_expiring_task_state_matches_the_full_rule(spark, sf0001):
+    from lakewright.sources.streams import table_stream
+    from lakewright.streaming.landing import run_to_end
+    from lakewright.streaming.merge import current_rows, merge_changes_into
+    from lakewright.streaming.task_state import expiring_task_state
+    from lakewright.workspace import run_folder
+
+    run = run_folder(spark, "state/task_expiring_test")
+    # a year-long time to live keeps every task of the test table in state
+    state = expiring_task_state(table_stream(spark, sf0001, "task_events"), "366 days", 366 * 86_400_000)
+    run_to_end(merge_changes_into(state, f"{run}/table", f"{run}/checkpoint"))
+    got = current_rows(spark, f"{run}/table", ["task_id"])
+    assert rows_of(got) == rows_of(T.current_tasks(spark, sf0001).select(*got.columns))
+
+
+def test_expiring_task_state_drops_idle_tasks(spark, sf0001, tmp_path):
+    import datetime as dt
+
+    from lakewright.streaming.landing import run_to_end
+    from lakewright.streaming.merge import merge_changes_into
+    from lakewright.streaming.task_state import expiring_task_state
+
+    events = spark.read.parquet(f"{sf0001}/task_events.parquet")
+    stream = spark.readStream.schema(events.schema).option("pathGlobFilter", "task_events.parquet").parquet(sf0001)
+    q = run_to_end(merge_changes_into(expiring_task_state(stream, "1 hour", 3_600_000),
+                                      str(tmp_path / "t"), str(tmp_path / "ck")))
+    rows = [p.stateOperators[0].numRowsTotal for p in q.recentProgress if p.stateOperators]
+    assert rows[0] == events.select("task_id").distinct().count()
+    # after the data batch the watermark is the newest write minus one hour; a task expires once the
+    # watermark passes its last write plus one hour, so only tasks written in the last two hours remain
+    last = events.groupBy("task_id").agg(F.max("written_at").alias("last"))
+    newest = events.agg(F.max("written_at")).collect()[0][0]
+    cutoff = newest - dt.timedelta(hours=2)
+    assert rows[-1] == last.filter(F.col("last") >= F.lit(cutoff)).count()
+    assert rows[-1] < rows[0]
