@@ -22,16 +22,21 @@ def shared_root(spark: SparkSession) -> str:
     is refused, because a machine-local folder is not shared by executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        if root:
+            return root.rstrip("/")
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     root = root or sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
         return root.rstrip("/")
     if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     root = tempfile.mkdtemp(prefix="lakewright-")
     sc.setCheckpointDir(root)
     return root.rstrip("/")
