@@ -69,7 +69,7 @@ def pricing_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = table_stream(spark, data_dir, "pricing_changes")
     state = pricing.current_pricing(changes)
     run_to_end(merge_changes_into(state, f"{run}/table", f"{run}/checkpoint"))
-    return current_rows(spark, f"{run}/table", ["order_id"])
+    return current_rows(spark, f"{run}/table", ["order_id"], state.schema)
 
 
 def pricing_state_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,7 +129,7 @@ def car_orders_current(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs = topic_source(spark, [CAR_ORDERS_TOPIC], landed_folder=data_dir)
     state = current_orders(car_order_changes(msgs))
     run_to_end(merge_changes_into(state, f"{run}/table", f"{run}/checkpoint"))
-    return current_rows(spark, f"{run}/table", ["id"]).filter(~F.col("deleted")).drop("deleted")
+    return current_rows(spark, f"{run}/table", ["id"], state.schema).filter(~F.col("deleted")).drop("deleted")
 
 
 def latest_car_order(spark: SparkSession, data_dir: str) -> DataFrame:

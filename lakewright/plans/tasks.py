@@ -61,7 +61,7 @@ def task_state_current(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "state/task_current")
     state = tasks.task_state(table_stream(spark, data_dir, "task_events"))
     run_to_end(merge_changes_into(state, f"{run}/table", f"{run}/checkpoint"))
-    return current_rows(spark, f"{run}/table", ["task_id"])
+    return current_rows(spark, f"{run}/table", ["task_id"], state.schema)
 
 
 def current_tasks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -229,3 +229,12 @@ def test_batch_counts_listener_sees_every_batch(spark, sf0001, tmp_path):
     assert sorted(r[2] for r in listener.rows) == list(range(len(listener.rows)))
     listener.write(spark, str(tmp_path / "audit"))
     assert spark.read.parquet(str(tmp_path / "audit")).count() >= 3
+
+
+def test_current_table_is_empty_before_the_first_batch(spark, tmp_path):
+    from lakewright.streaming.merge import current_rows
+
+    schema = spark.createDataFrame([], "order_id string, versions long").schema
+    assert current_rows(spark, str(tmp_path / "nothing-yet"), ["order_id"], schema).count() == 0
+    with pytest.raises(Exception):
+        current_rows(spark, str(tmp_path / "nothing-yet"), ["order_id"])
