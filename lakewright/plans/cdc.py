@@ -81,7 +81,7 @@ def pricing_state_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "state/pricing_current")
     state = pricing.current_pricing(table_stream(spark, data_dir, "pricing_changes"))
     run_to_end(merge_changes_into(state, f"{run}/table", f"{run}/checkpoint"))
-    return compact(spark, f"{run}/table", ["order_id"], f"{run}/snapshot")
+    return compact(spark, f"{run}/table", ["order_id"], f"{run}/snapshot", state.schema)
 
 
 def pricing_lake_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
