@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.llm import packing, word_bpe
+from lakewright.llm import packing, top_scores, url_rules, word_bpe
+
+#: Rules for crawled pages: host, path prefix, verdict.
+PAGE_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,6 +29,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every crawled page by its URL."""
+    rows = F.array(*(F.struct(*(F.lit(v).alias(k) for k, v in zip(("host", "path", "verdict"), r))) for r in PAGE_RULES))
+    return url_rules.judge_urls(_table(spark, data_dir, "pages"), spark.range(1).select(F.inline(rows)))
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of every document's ids and of the text they decode to."""
     coded = word_bpe.encode_texts(_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
@@ -31,6 +46,14 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others, on components in 1/1024ths."""
+    table = _table(spark, data_dir, "embeddings").where(top_scores.usable(F.col("embedding")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
+    vectors = table.select("vec_id", whole.alias("vector"))
+    return top_scores.top_scores(vectors, vectors.where("vec_id % 100 = 0"))
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2,048 tokens."""
     return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
