@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.llm import packing, top_scores, url_rules, word_bpe
+from lakewright.llm import main_text, packing, top_scores, url_rules, word_bpe
 
 #: Rules for crawled pages: host, path prefix, verdict.
 PAGE_RULES = [
@@ -54,6 +54,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_scores.top_scores(vectors, vectors.where("vec_id % 100 = 0"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every crawled page."""
+    found = main_text.extract_text(_table(spark, data_dir, "pages"))
+    return found.select("*", F.char_length("text").cast("long").alias("n_chars"))
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2,048 tokens."""
     return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
