@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.llm import main_text, packing, top_scores, url_rules, word_bpe
+from lakewright.llm import language, main_text, packing, top_scores, url_rules, word_bpe
 
 #: Rules for crawled pages: host, path prefix, verdict.
 PAGE_RULES = [
@@ -63,3 +63,15 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2,048 tokens."""
     return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def _remainder(divisor: int) -> Column:
+    """A fixed share of documents by their number, to hold out from learning."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    found = language.identify(docs, docs.where(_remainder(3) != 1))
+    return found.select("doc_id", (_remainder(3) == 1).alias("held_out"), "lang_pred", "score", "bits", "rejected")
