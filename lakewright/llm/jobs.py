@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.llm import language, main_text, packing, top_scores, url_rules, word_bpe
+from lakewright.llm import fingerprints, language, main_text, near_copies, packing, top_scores, url_rules, word_bpe
 
 #: Rules for crawled pages: host, path prefix, verdict.
 PAGE_RULES = [
@@ -75,3 +75,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     found = language.identify(docs, docs.where(_remainder(3) != 1))
     return found.select("doc_id", (_remainder(3) == 1).alias("held_out"), "lang_pred", "score", "bits", "rejected")
+
+
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of equal and nearly equal texts that every document belongs to."""
+    return near_copies.copy_classes(_table(spark, data_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and how like it an edited text and the next document are."""
+    found = fingerprints.edited_likeness(_table(spark, data_dir, "documents"))
+    edited = F.sha2("edited", 256).alias("edited_sha256")
+    return found.select("doc_id", "n_chars", edited, *found.columns[3:])
