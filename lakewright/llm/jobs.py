@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.llm import fingerprints, language, main_text, near_copies, packing, top_scores, url_rules, word_bpe
+from lakewright.llm import class_model, fingerprints, language, main_text, near_copies, packing, top_scores, url_rules, word_bpe
 
 #: Rules for crawled pages: host, path prefix, verdict.
 PAGE_RULES = [
@@ -87,3 +87,10 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     found = fingerprints.edited_likeness(_table(spark, data_dir, "documents"))
     edited = F.sha2("edited", 256).alias("edited_sha256")
     return found.select("doc_id", "n_chars", edited, *found.columns[3:])
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under models learnt from six sevenths of them."""
+    docs = _table(spark, data_dir, "documents")
+    scored = class_model.score_texts(docs, docs.where(_remainder(7) != 2))
+    return scored.select("doc_id", (_remainder(7) == 2).alias("held_out"), *scored.columns[1:])
