@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.llm import class_model, fingerprints, language, main_text, near_copies, packing, top_scores, url_rules, word_bpe
+from lakewright.llm import class_model, fingerprints, language, main_text, near_copies, packing, sanitise, top_scores, url_rules, word_bpe
 
 #: Rules for crawled pages: host, path prefix, verdict.
 PAGE_RULES = [
@@ -94,3 +94,22 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     scored = class_model.score_texts(docs, docs.where(_remainder(7) != 2))
     return scored.select("doc_id", (_remainder(7) == 2).alias("held_out"), *scored.columns[1:])
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data: counts, a digest of what patterns find, and all places."""
+    found = sanitise.find_personal_data(_table(spark, data_dir, "documents"))
+    base = F.filter("spans", lambda s: s["kind"] != "term")
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, sanitise.PATTERNS),
+        F.sha2(places(base), 256).alias("base_sha256"),
+        places(F.col("spans")).alias("spans"),
+    )
