@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lakewright.llm.batches import stored, text_slices, texts_of
 from lakewright.llm.components import components
@@ -127,29 +128,30 @@ def links_between(led: DataFrame, least: float) -> DataFrame:
     """Pairs ``a, b`` of different components that may be similar; no similar pair under one leader is left out.
 
     ``led`` has documents ``b`` compared with their leader ``a``, and their ``component``.  What two of them have in
-    common the leader has too, or it is among the shingles that the leader lacks.  So pairs come from an equi-join on
-    the latter; pairs without any are possible only if both have enough in common with the leader.
+    common the leader has too, or it is among the shingles that the leader lacks.  Similar texts need so much in common
+    that some of the latter must be shared, unless both have enough in common with the leader.  Ordered from rare to
+    common, a shared one then comes among the first of both: all but as many as they need, and one more.
     """
     mixed = led.groupBy("a").agg(
         F.min("component").alias("x"), F.max("component").alias("y"), F.min("size").alias("smallest")
     )
     led = led.join(mixed.where("x <> y").select("a", "smallest"), "a")
-    one = led.select("a", "b", "component", "size", "common", "own")
-    two = one.toDF("a", "b2", "component2", "size2", "common2", "own2")
+    least_common = F.ceil(least / (1 + least) * (F.col("size") + F.col("smallest")) - 1e-9)
+    needed = F.greatest(least_common - F.col("common"), F.lit(1))
+    own = led.select("a", "b", "component", (F.size("own") - needed + 1).alias("first"), F.explode("own").alias("own"))
+    own = own.where("first > 0")
+    own = own.join(own.groupBy("a", "own").agg(F.count("*").alias("texts")), ["a", "own"])
+    rare_first = Window.partitionBy("a", "b").orderBy("texts", "own")
+    own = own.withColumn("rank", F.row_number().over(rare_first)).where("rank <= first and texts > 1")
+    one = own.select("a", "own", "b", "component")
     apart = F.col("component") != F.col("component2")
-    most = F.least("common", "common2")
-    sizes = F.col("size") + F.col("size2")
-    shared = (
-        one.withColumn("own", F.explode("own"))
-        .join(two.withColumn("own", F.explode("own2")).drop("own2"), ["a", "own"])
-        .where(apart & F.expr("b < b2"))
-        .groupBy("a", "b", "b2")
-        .agg(F.count("*").alias("more"), F.first(most).alias("most"), F.first(sizes).alias("sizes"))
-        .where(similar(F.col("most") + F.col("more"), F.col("sizes"), least))
-    )
-    close = similar(F.col("common"), F.col("size") + F.col("smallest"), least)
+    shared = one.join(one.toDF("a", "own", "b2", "component2"), ["a", "own"]).where(apart & F.expr("b < b2"))
+
+    close = F.col("common") >= least_common
     beyond = ~similar(F.col("common"), F.col("size") + F.col("a_size"), least)
-    by_leader = led.where(close & beyond).select(one.columns).join(two, "a").where(apart & similar(most, sizes, least))
+    two = led.select("a", "b", "component", "size", "common").toDF("a", "b2", "component2", "size2", "common2")
+    enough = similar(F.least("common", "common2"), F.col("size") + F.col("size2"), least)
+    by_leader = led.where(close & beyond).join(two, "a").where(apart & enough)
     return (
         shared.select("b", "b2")
         .unionByName(by_leader.select("b", "b2"))
