@@ -36,6 +36,8 @@ def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
         shift += 7
         if shift > 63:
             raise AvroError("varint is too long")
+    if acc >= 1 << 64:
+        raise AvroError("whole number is too large")
     return (acc >> 1) ^ -(acc & 1), pos
 
 

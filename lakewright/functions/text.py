@@ -18,7 +18,7 @@ def null_sentinel(col: Column, sentinel: str = "null") -> Column:
 
 def strict_whole_number(text: Column, what: str, to: str = "int") -> Column:
     """Read text as a whole number of type ``to``; NULL stays NULL, other text fails the job."""
-    ok = text.rlike(r"^[+-]?[0-9]+$")
+    ok = text.rlike(r"^[+-]?[0-9]+\z")
     value = text.try_cast(to)
     return F.when(text.isNull(), F.lit(None).cast(to)).when(
         ok & value.isNotNull(), value
@@ -26,8 +26,13 @@ def strict_whole_number(text: Column, what: str, to: str = "int") -> Column:
 
 
 def json_object_as_map(text: Column) -> Column:
-    """Parse JSON object text to ``map<string,string>``; escapes are decoded, JSON null gives NULL values."""
-    return F.from_json(text, STRING_MAP)
+    """Parse JSON object text to ``map<string,string>``; escapes are decoded, JSON null gives NULL values.
+
+    Text with anything after the object gives NULL: the parser would ignore it, but not inside brackets and braces.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(STRING_MAP))
+    held = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), T.StructType([T.StructField("v", STRING_MAP)]))
+    return F.when((F.size(listed) == 1) & held["v"].isNotNull(), F.from_json(text, STRING_MAP))
 
 
 def flatten_json_keys(text: Column, keys: Sequence[str], what: str) -> list[Column]:

@@ -27,7 +27,7 @@ def parse_compact_date(col: Column) -> Column:
 
 def whole_seconds(text: Column) -> Column:
     """Parse text holding whole epoch seconds as a long; anything else gives NULL."""
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("long"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("long"))
 
 
 def epoch_to_timestamp(seconds: Column) -> Column:
@@ -64,8 +64,9 @@ def wall_clock(ts: Column, offset_hours: int) -> Column:
 
 
 def iso_instant(text: Column) -> Column:
-    """Instant named by ISO-8601 text with a zone; NULL for text that is not one."""
-    return F.try_to_timestamp(text)
+    """Instant named by ISO-8601 text with a full date, a time and a zone; NULL for text that lacks any of them."""
+    full = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
+    return F.when(text.rlike(full), F.try_to_timestamp(text))
 
 
 def utc_date(ts: Column, offset_hours: int = 0) -> Column:

@@ -37,7 +37,7 @@ def cdc_capture_filter(
     table = F.col("source.table")
     table_ok = table.isin(list(tables))
     if table_pattern:
-        table_ok = table_ok | table.rlike(f"^(?:{table_pattern})$")
+        table_ok = table_ok | table.rlike(rf"^(?:{table_pattern})\z")
     cond = (
         F.col("source.db").isin(list(databases))
         & F.col("source.schema").isin(list(schemas))
@@ -53,7 +53,7 @@ def route_topics(topic: Column, pattern: str, replacement: str) -> Column:
     The pattern is anchored at both ends, so ``(.*)``-style patterns cannot
     also match an empty tail.
     """
-    anchored = f"^(?:{pattern})$"
+    anchored = rf"^(?:{pattern})\z"
     return F.when(topic.rlike(anchored), F.regexp_replace(topic, anchored, replacement)).otherwise(topic)
 
 
@@ -61,11 +61,11 @@ def route_chunks(df: DataFrame, chunk_map: DataFrame, topic_col: str = "topic")
     """Map physical chunk topics to their logical topic with a small mapping table.
 
     ``chunk_map`` has ``chunk_topic, logical_topic``; it is one row per chunk
-    of a table (bounded by the table's chunk count) and is broadcast.
+    of a table (bounded by the table's chunk count).
     Unmapped topics keep their name.
     """
     m = chunk_map.select(F.col("chunk_topic").alias("__chunk"), F.col("logical_topic").alias("__logical"))
-    joined = df.join(F.broadcast(m), F.col(topic_col) == F.col("__chunk"), "left")
+    joined = df.join(m, F.col(topic_col) == F.col("__chunk"), "left")
     return joined.withColumn("logical_topic", F.coalesce("__logical", F.col(topic_col))).drop("__chunk", "__logical")
 
 

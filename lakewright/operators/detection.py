@@ -18,46 +18,6 @@ BOX_FIELDS = ["ymin", "xmin", "ymax", "xmax"]
 CANDIDATE_COLUMNS = ["image_id", "idx", *BOX_FIELDS, "score", "class_id"]
 
 
-def box_area(b: Column) -> Column:
-    """Area of a box struct; boxes with zero or negative height or width have area 0."""
-    h = b["ymax"] - b["ymin"]
-    w = b["xmax"] - b["xmin"]
-    return F.when((h > 0) & (w > 0), h * w).otherwise(F.lit(0.0))
-
-
-def box_iou(a: Column, b: Column) -> Column:
-    """Intersection over union of two box structs; 0 when either box is empty."""
-    ih = F.least(a["ymax"], b["ymax"]) - F.greatest(a["ymin"], b["ymin"])
-    iw = F.least(a["xmax"], b["xmax"]) - F.greatest(a["xmin"], b["xmin"])
-    inter = F.when((ih > 0) & (iw > 0), ih * iw).otherwise(F.lit(0.0))
-    area_a, area_b = box_area(a), box_area(b)
-    union = area_a + area_b - inter
-    return F.when((area_a > 0) & (area_b > 0) & (union > 0), inter / union).otherwise(F.lit(0.0))
-
-
-def _fold_per_image(kept: DataFrame, iou: float, k: int) -> DataFrame:
-    """Greedy suppression as a fold over each image's sorted candidate array, inside the JVM."""
-    packed = kept.select(
-        "image_id",
-        F.struct((-F.col("score")).alias("neg_score"), "idx", *BOX_FIELDS, "score", "class_id").alias("c"),
-    )
-    per_image = packed.groupBy("image_id").agg(F.array_sort(F.collect_list("c")).alias("cs"))
-
-    def step(acc: Column, x: Column) -> Column:
-        clash = F.exists(acc, lambda a: box_iou(a, x) > F.lit(iou))
-        return F.when((F.size(acc) < F.lit(k)) & ~clash, F.concat(acc, F.array(x))).otherwise(acc)
-
-    empty = F.filter(F.col("cs"), lambda x: F.lit(False))
-    accepted = per_image.select("image_id", F.aggregate("cs", empty, step).alias("kept"))
-    # The outer form keeps Spark from inferring a non-empty filter that would
-    # evaluate the fold a second time; the first candidate is always accepted.
-    exploded = accepted.select("image_id", F.posexplode_outer("kept").alias("pos", "b"))
-    return exploded.filter(F.col("b").isNotNull()).select(
-        "image_id", "b.idx", *[f"b.{c}" for c in BOX_FIELDS], "b.score", "b.class_id",
-        (F.col("pos") + 1).cast("int").alias("rank"),
-    )
-
-
 ACCEPTED_SCHEMA = T.StructType([
     T.StructField("image_id", T.LongType()),
     T.StructField("idx", T.IntegerType()),
@@ -74,8 +34,7 @@ def _walk_sorted_images(kept: DataFrame, iou: float, k: int) -> DataFrame:
     Rows of one image are hash-partitioned together and sorted by score and
     ``idx``; the walk keeps only the accepted boxes (at most ``k``) in memory,
     so an image of any size is processed without holding its candidates, and
-    Spark's sort spills to disk as needed.  IoU is computed exactly as in the
-    fold.
+    Spark's sort spills to disk as needed.
     """
     ordered = kept.repartition("image_id").sortWithinPartitions("image_id", F.col("score").desc(), "idx")
     arrow_schema = to_arrow_schema(ACCEPTED_SCHEMA)
@@ -109,7 +68,7 @@ def _area(b) -> float:
 
 
 def _iou(a, b) -> float:
-    """IoU of two ``(ymin, xmin, ymax, xmax)`` tuples, the same arithmetic as ``box_iou``."""
+    """IoU of two ``(ymin, xmin, ymax, xmax)`` tuples; 0 when either box is empty."""
     ih = min(a[2], b[2]) - max(a[0], b[0])
     iw = min(a[3], b[3]) - max(a[1], b[1])
     inter = ih * iw if ih > 0 and iw > 0 else 0.0
@@ -118,8 +77,7 @@ def _iou(a, b) -> float:
     return inter / union if area_a > 0 and area_b > 0 and union > 0 else 0.0
 
 
-def suppress_overlaps(candidates: DataFrame, iou: float = 0.4, score: float = 0.6, k: int = 100,
-                      max_fold_candidates: int = 10_000) -> DataFrame:
+def suppress_overlaps(candidates: DataFrame, iou: float = 0.4, score: float = 0.6, k: int = 100) -> DataFrame:
     """Greedy non-maximum suppression per image, across classes.
 
     Candidates scoring above ``score`` are walked by score descending, then
@@ -128,18 +86,9 @@ def suppress_overlaps(candidates: DataFrame, iou: float = 0.4, score: float = 0.
     rejected box suppresses nothing, which is why this is a sequential walk
     rather than a self-join.  Output: accepted boxes with ``rank``, their
     1-based acceptance order.
-
-    Images with at most ``max_fold_candidates`` candidates (every image a
-    detector with a box limit produces) are folded in the JVM with a Spark
-    higher-order function over the image's sorted array.  Larger images take
-    an exact streaming walk that holds only the accepted boxes.  Both paths
-    share one shuffle by ``image_id``.
     """
     kept = candidates.filter(F.col("score") > F.lit(score)).select(*CANDIDATE_COLUMNS)
-    sized = kept.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy("image_id")))
-    small = sized.filter(F.col("__n") <= max_fold_candidates).drop("__n")
-    large = sized.filter(F.col("__n") > max_fold_candidates).drop("__n")
-    return _fold_per_image(small, iou, k).unionByName(_walk_sorted_images(large, iou, k))
+    return _walk_sorted_images(kept, iou, k)
 
 
 def boxes_to_pixels(boxes: DataFrame, sizes: DataFrame) -> DataFrame:

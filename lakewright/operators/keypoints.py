@@ -31,7 +31,10 @@ def _num(c: Column) -> Column:
 
 
 def _clean_point(p: Column) -> Column:
-    return F.named_struct(F.lit("y"), _num(p["y"]), F.lit("x"), _num(p["x"]), F.lit("score"), _num(p["score"]))
+    """A point with NaN read as NULL; a point that lacks one coordinate has neither."""
+    whole = ~F.isnan(p["y"]) & ~F.isnan(p["x"])
+    y, x = (F.when(whole, _num(p[c])) for c in ("y", "x"))
+    return F.named_struct(F.lit("y"), y, F.lit("x"), x, F.lit("score"), _num(p["score"]))
 
 
 def clean_points(df: DataFrame) -> Column:

@@ -100,7 +100,7 @@ def task_state(events: DataFrame) -> DataFrame:
     """
     not_pending = ~F.coalesce(F.col("status.general_status") == F.lit("PENDING"), F.lit(False))
     record = F.struct(*[F.col(c) for c in TASK_RECORD_FIELDS])
-    fingerprint = F.sha2(F.to_json(F.struct(F.col("written_at"), record)), 256)
+    fingerprint = F.sha2(F.to_json(F.struct(F.unix_micros("written_at").alias("at"), record)), 256)
     best = F.struct(F.col("written_at").alias("written_at"), not_pending.alias("np"), record.alias("r"))
     agg = events.groupBy("task_id").agg(
         F.max(best).alias("best"), F.collect_set(fingerprint).alias("__prints")

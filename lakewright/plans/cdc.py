@@ -44,7 +44,7 @@ def land_pricing_changes(spark: SparkSession, data_dir: str) -> str:
     changes = table_stream(spark, data_dir, "pricing_changes")
     query = land_stream(cdc.cdc_unwrap(changes), f"{run}/lake", f"{run}/checkpoint", name="pricing_landing")
     run_to_end(query)
-    record_batch_counts(spark, query, f"{shared_root(spark)}/audit/stream_batches", "pricing_landing")
+    record_batch_counts(spark, query, f"{shared_root(spark)}/audit/stream_batches")
     return f"{run}/lake"
 
 
@@ -187,7 +187,7 @@ def topic_source_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     query = land_stream(rows, f"{run}/lake", f"{run}/checkpoint", name="broker_replay")
     run_to_end(query)
-    record_batch_counts(spark, query, f"{shared_root(spark)}/audit/stream_batches", "broker_replay")
+    record_batch_counts(spark, query, f"{shared_root(spark)}/audit/stream_batches")
     return spark.read.parquet(f"{run}/lake")
 
 

@@ -42,7 +42,7 @@ def paged_api_scan(spark: SparkSession, fetch: Fetch, page_size: int, response_s
         for batch in batches:
             rows = []
             for offset in batch["id"]:
-                stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                stamp = dt.datetime.now(dt.timezone.utc)
                 try:
                     rows.append((int(offset), page_size, stamp, fetch(int(offset), page_size), None))
                 except Exception as exc:

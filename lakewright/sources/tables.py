@@ -36,12 +36,20 @@ def parquet_append(df: DataFrame, path: str) -> None:
 def replace_table(df: DataFrame, name: str, location: str) -> DataFrame:
     """Replace catalog table ``name`` in full with ``df``, stored at ``location``.
 
-    Each refresh should get its own ``location``: the old files stay untouched
-    until the new table is in place, so readers never see a half-written table.
-    Returns the table as the catalog now serves it.
+    Each refresh should get its own ``location``: the new files are written
+    first, and the catalog then points to them, so a refresh that fails leaves
+    the previous table as it was.  Returns the table as the catalog now serves it.
     """
-    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
-    return df.sparkSession.table(name)
+    spark = df.sparkSession
+    df.write.mode("overwrite").parquet(location)
+    new = spark.read.parquet(location)
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes == new.dtypes:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=location, source="parquet")
+    return spark.table(name)
 
 
 def time_partitioned_write(df: DataFrame, path: str, day_col: str, mode: str = "errorifexists",

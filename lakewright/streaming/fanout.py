@@ -40,4 +40,4 @@ def run_split_to_end(spark: SparkSession, queries: Mapping[str, StreamingQuery],
     for name, query in queries.items():
         run_to_end(query)
         if audit_path:
-            record_batch_counts(spark, query, audit_path, name)
+            record_batch_counts(spark, query, audit_path)

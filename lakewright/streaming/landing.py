@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +56,11 @@ def land_stream(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "10 seconds")
-    return writer.start()
+    counts = BatchCounts({name})
+    df.sparkSession.streams.addListener(counts)
+    query = writer.start()
+    _COUNTS[str(query.runId)] = counts
+    return query
 
 
 class BatchCounts(StreamingQueryListener):
@@ -92,26 +97,26 @@ class BatchCounts(StreamingQueryListener):
             spark.createDataFrame(rows, AUDIT_SCHEMA).write.mode("append").parquet(audit_path)
 
 
-def batch_row_counts(query: StreamingQuery, name: str = "landing") -> list[tuple[int, int, int]]:
-    """``(batch_id, input_rows, landed_rows)`` for the batches the query still remembers.
+#: What each landing stream of this process has counted, by run.
+_COUNTS: dict[str, BatchCounts] = {}
+
+
+def record_batch_counts(spark: SparkSession, query: StreamingQuery, audit_path: str, wait: float = 60) -> None:
+    """Append the row counts of every batch of a finished landing stream to an audit table.
 
-    Queries remember their last ``spark.sql.streaming.numRecentProgressUpdates``
-    batches; use ``BatchCounts`` to keep every batch of a long-running stream.
+    Progress reaches listeners a little later than the query ends, so this waits for the last batch's.
     """
-    out = []
-    for p in query.recentProgress:
-        metrics = p.observedMetrics or {}
-        row = metrics.get(name)
-        landed = int(row["rows"]) if row is not None else 0
-        out.append((int(p.batchId), int(p.numInputRows), landed))
-    return out
-
-
-def record_batch_counts(spark: SparkSession, query: StreamingQuery, audit_path: str, name: str = "landing") -> None:
-    """Append the per-batch counts of a finished or running query to an audit table."""
-    rows = [(name, str(query.runId), b, i, n) for b, i, n in batch_row_counts(query, name)]
-    if rows:
-        spark.createDataFrame(rows, AUDIT_SCHEMA).write.mode("append").parquet(audit_path)
+    run, last = str(query.runId), query.lastProgress
+    counts, deadline = _COUNTS.pop(run), time.monotonic() + wait
+    while last is not None and not any(r[1] == run and r[2] >= last.batchId for r in counts.rows):
+        if not last.observedMetrics:
+            break  # a trigger that found no data
+        if time.monotonic() > deadline:
+            raise TimeoutError(f"no progress of batch {last.batchId} arrived for the audit")
+        time.sleep(0.05)
+    spark.streams.removeListener(counts)
+    counts.rows = [r for r in counts.rows if r[1] == run]
+    counts.write(spark, audit_path)
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:

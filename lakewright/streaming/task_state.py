@@ -48,7 +48,7 @@ def expiring_task_state(events: DataFrame, ttl: str = "48 hours", ttl_ms: int =
         F.unix_micros("written_at").alias("written_us"),
         (~F.coalesce(F.col("status.general_status") == F.lit("PENDING"), F.lit(False))).alias("not_pending"),
         F.to_json(record).alias("record"),
-        F.sha2(F.to_json(F.struct(F.col("written_at"), record)), 256).alias("fingerprint"),
+        F.sha2(F.to_json(F.struct(F.unix_micros("written_at").alias("at"), record)), 256).alias("fingerprint"),
     )
 
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:

@@ -92,9 +92,8 @@ def test_suppression_edge_cases(spark):
     ]
     df = spark.createDataFrame(rows, "image_id long, idx int, ymin double, xmin double, ymax double, xmax double, score double, class_id long")
     want = [(1, 1, 0), (1, 2, 2), (2, 1, 1), (3, 1, 0), (3, 2, 1), (4, 1, 2)]
-    for limit in (10_000, 0):
-        got = sorted((r.image_id, r.rank, r.idx) for r in suppress_overlaps(df, max_fold_candidates=limit).collect())
-        assert got == want
+    got = sorted((r.image_id, r.rank, r.idx) for r in suppress_overlaps(df).collect())
+    assert got == want
 
 
 def test_pixel_box_example(spark):

@@ -80,9 +80,6 @@ def test_suppression_random_property(spark):
     assert {i: [x for _, x in sorted(v)] for i, v in got.items()} == {i: v for i, v in want.items() if v}
     shuffled = suppress_overlaps(df.repartition(13), k=5)
     assert rows_of(shuffled) == rows_of(suppress_overlaps(df.coalesce(1), k=5))
-    # the streaming walk for large images gives the same answer
-    walked = suppress_overlaps(df.repartition(5), k=5, max_fold_candidates=3)
-    assert rows_of(walked) == rows_of(shuffled)
 
 
 def test_dedupe_is_idempotent_and_partition_independent(spark, sf001):
