@@ -1,7 +1,8 @@
 """Group documents whose texts are equal or nearly so.
 
 Texts are compared by their shingles, runs of five words.  ProbMinHash draws each
-signature: a shingle's arrivals form a Poisson process whose rate is its count, every
+signature: a shingle's arrivals form a Poisson process whose rate grows with the
+logarithm of its count, so that one phrase said over and over does not fill it; every
 arrival falls into one slot, and the shingle that arrives first keeps it; drawing ends
 once later arrivals could not win any slot.  The share of equal slots estimates the
 probability Jaccard similarity.  Bands of slots propose pairs, and the exact share of
@@ -61,14 +62,15 @@ def weighted_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 def signatures(texts: int, text: np.ndarray, shingle: np.ndarray, count: np.ndarray) -> np.ndarray:
     """The shingle that keeps each of a text's slots; texts without shingles keep zeros."""
+    rate = 1 + np.log(count)
     first, kept = np.full(texts * SLOTS, np.inf), np.zeros(texts * SLOTS, np.uint64)
     arrival, limit, step = np.zeros(len(text)), np.full(texts, np.inf), 0
     while len(text):
         step += 1
         drawn = mix(shingle + np.uint64(step * int(GOLDEN) % 2**64))
-        arrival = arrival - np.log(((drawn >> np.uint64(11)) + np.uint64(1)) * 2.0**-53) / count
+        arrival = arrival - np.log(((drawn >> np.uint64(11)) + np.uint64(1)) * 2.0**-53) / rate
         early = arrival < limit[text]
-        text, shingle, count, arrival, drawn = (x[early] for x in (text, shingle, count, arrival, drawn))
+        text, shingle, rate, arrival, drawn = (x[early] for x in (text, shingle, rate, arrival, drawn))
         slot = text * SLOTS + ((mix(drawn) >> np.uint64(32)) * np.uint64(SLOTS) >> np.uint64(32)).astype(np.int64)
         np.minimum.at(first, slot, arrival)
         won = first[slot] == arrival
