@@ -22,10 +22,15 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest number of each class of near copies."""
-    classes = near_copies.copy_classes(docs)
-    copies = stored(classes.where("doc_id <> class_id").select("doc_id"), "copies")
-    return docs.join(copies, "doc_id", "left_anti")
+    """Keep one row of each class of near copies: the one with the smallest ``doc_id``, if any has one.
+
+    Rows are told apart by a number of their own, as a ``doc_id`` can be missing or stand on several.
+    """
+    numbered = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    classes = near_copies.copy_classes(numbered, key="row").join(numbered.select("row", "doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
+    kept = stored(classes.groupBy("class_id").agg(first).select("first.row"), "kept")
+    return numbered.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

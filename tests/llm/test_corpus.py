@@ -223,3 +223,14 @@ def test_pipeline_keeps_one_of_each_class(spark, sf001):
         docs = kept
     packed = corpus_pipeline.run(spark, sf001)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_near_copy_removal_keeps_one_row_of_each_text(spark, sf001):
+    import corpus_pipeline
+
+    # Invented texts: a row loaded twice, copies without a number, and a number that two different texts share.
+    one, two, three = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rows = [(1, one), (1, one), (None, two), (None, two), (7, one), (7, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, sf001).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [(one, 1), (two, None), (three, 7)]
