@@ -1,7 +1,7 @@
 """Extract the main text of web pages as the best-scoring contiguous stretch of their markup.
 
-A page is a row of words and tags.  Words score for the text, tags and the words of
-menus, adverts and the like against it, and one linear scan finds the stretch with the
+A page is a row of words and tags.  Words score for the text and tags against it, menus,
+adverts and the like count for nothing, and one linear scan finds the stretch with the
 highest sum.  Pages that mark their article (``<article>`` or ``<main>``) are labelled
 examples: they say where their own text lies, and the elements around and inside it
 teach the weights for pages without such marks.
@@ -138,12 +138,14 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     best = total = 0.0
     start, span = 0, (0, 0)
     for at, (text, key, zone) in enumerate(found):
+        # Boilerplate between two parts of the text must not part them.
+        if zone == "boilerplate":
+            continue
         if text.strip(" \0"):
             if marked:
-                # Boilerplate between two parts of an article must not part them.
-                weight = {"article": 1.0, "page": -1.0}.get(zone, 0.0)
+                weight = 1.0 if zone == "article" else -1.0
             else:
-                weight = -1.0 if zone == "boilerplate" else weights.get(key, weights.get(key.split(".")[0], 0.5))
+                weight = weights.get(key, weights.get(key.split(".")[0], 0.5))
             total += weight * len(text.split())
         else:
             total -= 1e-6 if zone == "article" else 0.05

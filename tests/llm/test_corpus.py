@@ -176,6 +176,15 @@ def test_main_text_leaves_boilerplate_out():
     assert [main_text.main_text(p, {}) for p in ("", "<!-- x", "<script>x", "<p <p")] == [""] * 4
 
 
+def test_boilerplate_does_not_part_the_text():
+    # Invented pages: long boxes with many links between two parts of one text.
+    links = '<div class="related"><ul>' + "<li><a>one more link</a></li>" * 400 + "</ul></div>"
+    for first, last in ((100, 300), (300, 100)):
+        parts = f"<p>{'a ' * first}</p>{links}<p>{'b ' * last}</p>"
+        for page in (f"<div>{parts}</div>", f"<p>out</p><article>{parts}</article>"):
+            assert main_text.main_text(page, {"p": 0.9}).split() == ["a"] * first + ["b"] * last
+
+
 def test_class_model_counts_and_beats_word_counts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
     training = docs.where("doc_id % 7 <> 2")
