@@ -5,8 +5,9 @@ signature: a shingle's arrivals form a Poisson process whose rate grows with the
 logarithm of its count, so that one phrase said over and over does not fill it; every
 arrival falls into one slot, and the shingle that arrives first keeps it; drawing ends
 once later arrivals could not win any slot.  The share of equal slots estimates the
-probability Jaccard similarity.  Bands of slots propose pairs, and the exact share of
-common shingles confirms them.
+probability Jaccard similarity.  Texts that repeat shingles have a second signature, in
+which all count alike: it finds copies that repeat a passage more or less often.  Bands
+of slots propose pairs, and the exact share of common shingles confirms them.
 """
 
 from __future__ import annotations
@@ -80,6 +81,14 @@ def signatures(texts: int, text: np.ndarray, shingle: np.ndarray, count: np.ndar
     return kept.reshape(texts, SLOTS)
 
 
+def bands_of(slots: np.ndarray) -> np.ndarray:
+    """One number for the content of each band of each signature."""
+    band = np.tile(np.arange(BANDS, dtype=np.uint64), (len(slots), 1))
+    for column in BAND_SLOTS.T:
+        band = mix(band * GOLDEN + slots[:, column])
+    return band
+
+
 def sketched(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``id, same1, same2, bands array<long>, shingles array<int>`` of every document.
 
@@ -89,16 +98,19 @@ def sketched(docs: DataFrame, key: str, text: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             of, shingle, count = weighted_shingles(texts_of(batch))
-            slots = signatures(len(batch), of, shingle, count)
-            band = np.tile(np.arange(BANDS, dtype=np.uint64), (len(batch), 1))
-            for column in BAND_SLOTS.T:
-                band = mix(band * GOLDEN + slots[:, column])
             sizes = np.bincount(of, minlength=len(batch))
-            ends = BANDS * np.append(0, np.cumsum(sizes > 0))
+            # Without repeated shingles both signatures are the same.
+            repeats = np.bincount(of, count > 1, len(batch)) > 0
+            again = repeats[of]
+            weighted = signatures(len(batch), of, shingle, count)
+            plain = signatures(len(batch), of[again], shingle[again], np.ones(again.sum(), np.int64))
+            band = np.hstack([bands_of(weighted), bands_of(plain)])
+            used = np.repeat(np.column_stack([sizes > 0, repeats]), BANDS, axis=1)
+            ends = np.append(0, np.cumsum(used.sum(axis=1)))
             bounds = np.append(0, np.cumsum(sizes))
             columns = [
                 *(batch.column(i) for i in (0, 2, 3)),
-                pa.ListArray.from_arrays(ends.astype(np.int32), band[sizes > 0].ravel().view(np.int64)),
+                pa.ListArray.from_arrays(ends.astype(np.int32), band[used].view(np.int64)),
                 pa.ListArray.from_arrays(bounds.astype(np.int32), shingle.astype(np.uint32).view(np.int32)),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["id", "same1", "same2", "bands", "shingles"])
@@ -176,7 +188,7 @@ def copy_classes(docs: DataFrame, least: float = 0.8, key: str = "doc_id", text:
     texts = sketches.groupBy("same1", "same2").agg(F.min("id").alias("first"))
     texts = stored(sketches.select("id", "same1", "same2").join(texts, ["same1", "same2"]).select("id", "first"), "texts")
     banded = sketches.select("id", "bands").join(texts.where("id = first").select("id"), "id", "left_semi")
-    bands = banded.select("id", F.explode("bands").alias("band"))
+    bands = banded.select("id", F.explode(F.array_distinct("bands")).alias("band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("size"), F.min("id").alias("low")).where("size > 1")
     buckets = stored(bands.join(shared.select("band", "low"), "band"), "buckets")
 

@@ -140,6 +140,16 @@ def test_near_copies_equal_brute_force(spark):
     assert [found[i] for i in range(len(texts))] == group
 
 
+def test_copies_that_repeat_a_passage_are_found(spark):
+    # Invented texts: of each pair, one says a passage once and the other 300 times.
+    texts = []
+    for pair in range(12):
+        others, passage = (" ".join(f"{c}{pair}x{i}" for i in range(n)) + " " for c, n in (("o", 100), ("p", 40)))
+        texts += [others + passage, others + passage * 300]
+    found = near_copies.copy_classes(documents(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i // 2 * 2 for i in range(24)}
+
+
 def test_fingerprints_tell_like_texts(spark):
     texts = ["red green blue " * 40, "red green blue " * 40, " ".join(f"w{i}" for i in range(400)), *ODD]
     rows = {r.doc_id: r for r in fingerprints.edited_likeness(documents(spark, texts)).collect()}
