@@ -28,7 +28,7 @@ BLOCK = 256
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
 #: Characters before and after a value that count as its surroundings.
 NEAR = 80
-#: A term must stand near a value in so many different surroundings to be judged.
+#: A value must be in so many different texts for the terms near it to be judged.
 SUPPORT = 3
 DISCLOSURE = 0.95
 
@@ -98,32 +98,40 @@ def base_spans(text: Column) -> Column:
 def telling_terms(texts: DataFrame) -> DataFrame:
     """``id, terms``: for each text with any, the words in it that tell too much about a value in the corpus.
 
-    ``texts`` has ``id, text, spans``.  With n(t) occurrences of a term t, n(t, e) of them near the value e, and
-    N words near any value of which n(e) are near e, the information is ln(n(t, e) N / (n(t) n(e))) of ln(N / n(e)).
+    ``texts`` has ``id, text, spans``.  Everything is counted in different texts, as copies say nothing new.  Of N texts,
+    n(e) hold the value e, n(t) the term t and n(t, e) both; terms that stand near e in one of them are judged.
+    The information is ln(n(t, e) N / (n(t) n(e))) of ln(N / n(e)).
     """
-    near = texts.where(F.size("spans") > 0).select("text", F.explode("spans").alias("span"))
+    same = F.xxhash64("text").alias("same")
+    found = texts.where(F.size("spans") > 0).select(same, "text", F.explode("spans").alias("span"))
     start, end = F.col("span.start"), F.col("span.end")
     from_ = F.greatest(start - NEAR, F.lit(0))
-    before = F.regexp_replace(F.substring("text", from_ + 1, start - from_), r"^\p{L}+", " ")
-    after = F.regexp_replace(F.substring("text", end + 1, F.lit(NEAR)), r"\p{L}+$", " ")
+    before = F.substring("text", from_ + 1, start - from_)
+    after = F.substring("text", end + 1, F.lit(NEAR))
+    # A word that the window may have cut is left out.
+    before = F.when(from_ > 0, F.regexp_replace(before, r"^\p{L}+", " ")).otherwise(before)
+    after = F.when(F.char_length(after) == NEAR, F.regexp_replace(after, r"\p{L}+$", " ")).otherwise(after)
     around = F.lower(F.concat(before, F.lit(" "), after))
     value = F.xxhash64("span.kind", F.lower("span.value"))
-    # Copies of a text say nothing new, so equal surroundings count once.
-    seen = near.select(value.alias("value"), around.alias("around")).distinct()
+    near = stored(found.select("same", value.alias("value"), around.alias("around")).distinct(), "surroundings")
+    held = stored(near.select("same", "value").distinct(), "values")
     words = F.array_distinct(F.regexp_extract_all("around", F.lit(r"\p{L}{3,}"), F.lit(0)))
-    counted = seen.select("value", F.explode(words).alias("term")).groupBy("value", "term").agg(F.count("*").alias("both"))
-    counted = stored(counted, "surroundings")
-    values = counted.groupBy("value").agg(F.sum("both").alias("of_value"))
-    candidates = stored(counted.where(F.col("both") >= SUPPORT).join(values, "value"), "candidates")
-
-    spelt = F.split(F.lower("text"), r"\P{L}+")
-    holds = texts.select("id", F.explode(spelt).alias("term")).join(candidates.select("term").distinct(), "term")
-    holds = stored(holds.groupBy("id", "term").agg(F.count("*").alias("n")), "terms")
-    total = counted.agg(F.sum("both")).first()[0] or 0
-    everywhere = holds.groupBy("term").agg(F.sum("n").alias("of_term"))
-    all_there_is = F.log(F.lit(float(total)) / F.col("of_value"))
-    told = F.log(F.col("both") * float(total) / (F.greatest("of_term", "both") * F.col("of_value")))
-    telling = candidates.join(everywhere, "term").where(told >= DISCLOSURE * all_there_is).select("term").distinct()
+    pairs = near.select("value", F.explode(words).alias("term")).distinct()
+
+    spelt = F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("term")
+    everywhere = texts.select("text").distinct().select(spelt).groupBy("term").agg(F.count("*").alias("of_term"))
+    total = float(texts.select(same).distinct().count())
+    # The share of a term's texts that must hold the value.  Terms in too many texts can't reach it.
+    of_value = held.groupBy("value").agg(F.count("*").alias("of_value")).where(F.col("of_value") >= SUPPORT)
+    least = F.pow(F.col("of_value") / total, F.lit(1 - DISCLOSURE))
+    possible = pairs.join(of_value, "value").join(everywhere, "term").withColumn("least", least * F.col("of_term"))
+    possible = stored(possible.where(F.least("of_value", "of_term") >= F.col("least")), "candidates")
+
+    holds = texts.select("id", same, spelt).join(possible.select("term").distinct(), "term")
+    holds = stored(holds, "terms")
+    both = holds.select("same", "term").distinct().join(possible, "term").join(held, ["same", "value"])
+    both = both.groupBy("term", "value").agg(F.count("*").alias("both"), F.first("least").alias("least"))
+    telling = both.where(F.col("both") >= F.col("least")).select("term").distinct()
     return holds.join(telling, "term").groupBy("id").agg(F.array_sort(F.collect_set("term")).alias("terms"))
 
 
