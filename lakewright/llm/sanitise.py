@@ -1,6 +1,6 @@
 """Find personal data in texts, and terms that give it away, with SQL functions only.
 
-Patterns find e-mail and IP addresses, card and phone numbers.  Words near them are
+Patterns find e-mail and IP addresses, card and phone numbers.  All words near them are
 then judged by how much they tell about one such value: over the whole corpus, the
 pointwise mutual information of word and value, as a share of all there is to know
 about the value.  Words above a threshold are marked too.
@@ -28,8 +28,8 @@ BLOCK = 256
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
 #: Characters before and after a value that count as its surroundings.
 NEAR = 80
-#: A value must be in so many different texts for the terms near it to be judged.
-SUPPORT = 3
+#: Sightings of a term without the value that are assumed on top of the real ones, as a few prove little.
+DOUBT = 0.25
 DISCLOSURE = 0.95
 
 
@@ -99,8 +99,8 @@ def telling_terms(texts: DataFrame) -> DataFrame:
     """``id, terms``: for each text with any, the words in it that tell too much about a value in the corpus.
 
     ``texts`` has ``id, text, spans``.  Everything is counted in different texts, as copies say nothing new.  Of N texts,
-    n(e) hold the value e, n(t) the term t and n(t, e) both; terms that stand near e in one of them are judged.
-    The information is ln(n(t, e) N / (n(t) n(e))) of ln(N / n(e)).
+    n(e) hold the value e, n(t) the term t and n(t, e) both; every term that stands near e in one of them is judged.
+    The information is ln(n(t, e) N / (n(t) n(e))) of ln(N / n(e)), with ``DOUBT`` added to n(t).
     """
     same = F.xxhash64("text").alias("same")
     found = texts.where(F.size("spans") > 0).select(same, "text", F.explode("spans").alias("span"))
@@ -122,9 +122,9 @@ def telling_terms(texts: DataFrame) -> DataFrame:
     everywhere = texts.select("text").distinct().select(spelt).groupBy("term").agg(F.count("*").alias("of_term"))
     total = float(texts.select(same).distinct().count())
     # The share of a term's texts that must hold the value.  Terms in too many texts can't reach it.
-    of_value = held.groupBy("value").agg(F.count("*").alias("of_value")).where(F.col("of_value") >= SUPPORT)
+    of_value = held.groupBy("value").agg(F.count("*").alias("of_value"))
     least = F.pow(F.col("of_value") / total, F.lit(1 - DISCLOSURE))
-    possible = pairs.join(of_value, "value").join(everywhere, "term").withColumn("least", least * F.col("of_term"))
+    possible = pairs.join(of_value, "value").join(everywhere, "term").withColumn("least", least * (F.col("of_term") + DOUBT))
     possible = stored(possible.where(F.least("of_value", "of_term") >= F.col("least")), "candidates")
 
     holds = texts.select("id", same, spelt).join(possible.select("term").distinct(), "term")

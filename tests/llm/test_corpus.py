@@ -115,14 +115,15 @@ def test_words_that_disclose_a_value_are_found(spark):
     assert "zebulon" in terms and not terms & {"wrote", "from", "about"}
 
 
-def test_names_in_copied_letters_are_found(spark):
-    # Invented: a name said twice in each of three letters with many copies.
-    texts = [f"letter {c * 3} from xaver at x@example.test {'about a case ' * 9} yours xaver" for c in "abc"] * 20
+def test_names_beside_rare_values_and_in_copied_letters_are_found(spark):
+    # Invented: a name beside an address that occurs once, and one said twice in each of three letters with many copies.
+    texts = ["yolanda wrote from y@example.test about a case"]
+    texts += [f"letter {c * 3} from xaver at x@example.test {'about a case ' * 9} yours xaver" for c in "abc"] * 20
     texts += [f"somebody{c} wrote a letter from here about a case at home, yours {c}" for c in "abcdefghijklmnopqrstuvwxyz" * 2]
     texts += [f"they wrote {i} letters from home about a case at yours" for i in range(200)]
     found = sanitise.find_personal_data(documents(spark, texts)).collect()
     terms = {s.value for r in found for s in r.spans if s.kind == "term"}
-    assert "xaver" in terms and not terms & {"wrote", "from", "about", "case", "yours", "letter"}
+    assert {"yolanda", "xaver"} <= terms and not terms & {"wrote", "from", "about", "case", "yours", "letter"}
 
 
 def test_near_copies_equal_brute_force(spark):
