@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.llm import class_model, fingerprints, language, main_text, near_copies, packing, sanitise, top_scores, url_rules, word_bpe
+from lakewright.llm import (
+    class_model,
+    fingerprints,
+    language,
+    main_text,
+    near_copies,
+    packing,
+    ranked_search,
+    sanitise,
+    shuffled_shards,
+    top_scores,
+    url_rules,
+    word_bpe,
+)
 
 #: Rules for crawled pages: host, path prefix, verdict.
 PAGE_RULES = [
@@ -113,3 +126,15 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(places(base), 256).alias("base_sha256"),
         places(F.col("spans")).alias("spans"),
     )
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard among 40 and its slot there, in shuffled order, with equal row counts."""
+    sharded = shuffled_shards.shard_rows(_table(spark, data_dir, "documents"), 40)
+    grown = F.lit(None).cast("int").alias("grown_shard")
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", grown)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return ranked_search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
