@@ -46,6 +46,7 @@ def _choices(code: str, last: int, after: Costs) -> Iterator[tuple[str, int, int
         yield "R", cost + REROLE + after[NEXT[last]], NEXT[last]
 
 
+@lru_cache(100_000)  # short conversations meet the same few costs again and again
 def _before(code: str, after: Costs) -> Costs:
     """The costs from a turn on, given those from the next."""
     nobody, system, user, assistant = (min(cost for _, cost, _ in _choices(code, last, after)) for last in range(4))
