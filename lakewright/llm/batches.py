@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from lakewright.workspace import run_folder
 
 #: Bytes of text that one slice holds, unless a single text is longer.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -29,7 +29,8 @@ SAMPLE = 150
 LENIENCY = 0.75
 UNKNOWN = "und"
 WORDS = re.compile(r"[^\W\d_]+")
-CACHED_WORDS = 500_000
+#: Words whose scores a worker keeps: some 15 MB.
+CACHED_WORDS = 60_000
 
 
 class CharModels:
