@@ -19,7 +19,7 @@ from lakewright.sources.streams import table_stream
 from lakewright.sources.tables import read_table, time_partitioned_write
 from lakewright.streaming.landing import land_stream, record_batch_counts, run_to_end
 from lakewright.streaming.merge import compact, current_rows, merge_changes_into
-from lakewright.workspace import run_folder, shared_root
+from lakewright.workspace import job_folder, run_folder, shared_root
 
 # Captured source: database, schemas, tables (exact or chunk pattern) and operations.
 CAPTURED_DATABASES = ["camstore"]
@@ -39,8 +39,8 @@ SNAPSHOT_CUTOFF_MS = 1719792000000
 
 
 def land_pricing_changes(spark: SparkSession, data_dir: str) -> str:
-    """Stream ``pricing_changes`` into a new Parquet lake of after images; return its path."""
-    run = run_folder(spark, "lake/pricing")
+    """Stream what is new in ``pricing_changes`` into a Parquet lake of after images; return its path."""
+    run = job_folder(spark, "lake/pricing", data_dir, "pricing_changes")
     changes = table_stream(spark, data_dir, "pricing_changes")
     query = land_stream(cdc.cdc_unwrap(changes), f"{run}/lake", f"{run}/checkpoint", name="pricing_landing")
     run_to_end(query)
@@ -63,25 +63,24 @@ def pricing_mart_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
+def follow_pricing(spark: SparkSession, data_dir: str) -> tuple[str, T.StructType]:
+    """Merge what is new in ``pricing_changes`` into the current-state table; return its path and row schema."""
+    run = job_folder(spark, "state/pricing_current", data_dir, "pricing_changes")
+    state = pricing.current_pricing(table_stream(spark, data_dir, "pricing_changes"))
+    run_to_end(merge_changes_into(state, f"{run}/table", f"{run}/checkpoint", ["order_id"]))
+    return f"{run}/table", state.schema
+
+
 def pricing_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the pricing change stream into a current-state table keyed by order id."""
-    run = run_folder(spark, "state/pricing_current")
-    changes = table_stream(spark, data_dir, "pricing_changes")
-    state = pricing.current_pricing(changes)
-    run_to_end(merge_changes_into(state, f"{run}/table", f"{run}/checkpoint"))
-    return current_rows(spark, f"{run}/table", ["order_id"], state.schema)
+    table, schema = follow_pricing(spark, data_dir)
+    return current_rows(spark, table, ["order_id"], schema)
 
 
 def pricing_state_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the pricing current-state stream, then fold its per-batch folders into one snapshot table.
-
-    Readers of a long-running current-state table otherwise re-resolve every
-    batch folder; the snapshot holds exactly one row per order.
-    """
-    run = run_folder(spark, "state/pricing_current")
-    state = pricing.current_pricing(table_stream(spark, data_dir, "pricing_changes"))
-    run_to_end(merge_changes_into(state, f"{run}/table", f"{run}/checkpoint"))
-    return compact(spark, f"{run}/table", ["order_id"], f"{run}/snapshot", state.schema)
+    """Bring the pricing current-state table up to date and store it as one snapshot with one row per order."""
+    table, schema = follow_pricing(spark, data_dir)
+    return compact(spark, table, ["order_id"], run_folder(spark, "snapshots/pricing_current"), schema)
 
 
 def pricing_lake_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +175,7 @@ def topic_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_source_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every broker message from the earliest offsets into a lake of raw topic columns."""
-    run = run_folder(spark, "lake/broker_replay")
+    run = job_folder(spark, "lake/broker_replay", data_dir, "broker_messages")
     stream = table_stream(spark, data_dir, "broker_messages")
     rows = stream.select(
         "*",

@@ -13,7 +13,7 @@ from lakewright.sources.tables import read_table
 from lakewright.streaming.fanout import land_split, run_split_to_end
 from lakewright.streaming.landing import run_to_end
 from lakewright.streaming.merge import current_rows, merge_changes_into
-from lakewright.workspace import run_folder, shared_root
+from lakewright.workspace import job_folder, run_folder, shared_root
 
 CAR_ORDERS_TOPIC = "shopsrv.shop.car_orders"
 FACE_EVENTS_TOPIC = "face_events"
@@ -57,8 +57,8 @@ def _order_times(df: DataFrame) -> DataFrame:
 
 
 def land_car_orders(spark: SparkSession, data_dir: str) -> str:
-    """Stream car-order changes into a lake of decoded rows and an error table; return the run folder."""
-    run = run_folder(spark, "lake/car_orders")
+    """Stream car-order changes into a lake of decoded rows and an error table; return their folder."""
+    run = job_folder(spark, "lake/car_orders", data_dir, "broker_messages")
     msgs = topic_source(spark, [CAR_ORDERS_TOPIC], landed_folder=data_dir).filter(F.col("value").isNotNull())
     decoded = _order_times(messages.decode_framed_avro(msgs, CAR_ORDER_VALUE_SCHEMAS))
     good = F.col("decode_error").isNull()
@@ -125,10 +125,10 @@ def current_orders(changes: DataFrame) -> DataFrame:
 
 def car_orders_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the car-order change stream into a current table: updates replace, tombstones delete."""
-    run = run_folder(spark, "state/car_orders_current")
+    run = job_folder(spark, "state/car_orders_current", data_dir, "broker_messages")
     msgs = topic_source(spark, [CAR_ORDERS_TOPIC], landed_folder=data_dir)
     state = current_orders(car_order_changes(msgs))
-    run_to_end(merge_changes_into(state, f"{run}/table", f"{run}/checkpoint"))
+    run_to_end(merge_changes_into(state, f"{run}/table", f"{run}/checkpoint", ["id"]))
     return current_rows(spark, f"{run}/table", ["id"], state.schema).filter(~F.col("deleted")).drop("deleted")
 
 
@@ -141,8 +141,8 @@ def latest_car_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_face_events(spark: SparkSession, data_dir: str) -> str:
-    """Stream face events into a table of typed rows and an error table; return the run folder."""
-    run = run_folder(spark, "lake/face_events")
+    """Stream face events into a table of typed rows and an error table; return their folder."""
+    run = job_folder(spark, "lake/face_events", data_dir, "broker_messages")
     msgs = topic_source(spark, [FACE_EVENTS_TOPIC], landed_folder=data_dir)
     keep = [F.col("partition"), F.col("offset"), F.col("timestamp").alias("event_time")]
     decoded = messages.decode_json_events(msgs, FACE_EVENT_FIELDS, keep)

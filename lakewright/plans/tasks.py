@@ -13,7 +13,7 @@ from lakewright.sources.streams import table_stream
 from lakewright.sources.tables import read_table
 from lakewright.streaming.landing import run_to_end
 from lakewright.streaming.merge import current_rows, merge_changes_into
-from lakewright.workspace import run_folder, shared_root
+from lakewright.workspace import job_folder, run_folder, shared_root
 
 
 def admitted_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +58,9 @@ def stored_image_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def task_state_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream task writes into a current-state table of the latest record per task."""
-    run = run_folder(spark, "state/task_current")
+    run = job_folder(spark, "state/task_current", data_dir, "task_events")
     state = tasks.task_state(table_stream(spark, data_dir, "task_events"))
-    run_to_end(merge_changes_into(state, f"{run}/table", f"{run}/checkpoint"))
+    run_to_end(merge_changes_into(state, f"{run}/table", f"{run}/checkpoint", ["task_id"]))
     return current_rows(spark, f"{run}/table", ["task_id"], state.schema)
 
 

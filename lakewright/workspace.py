@@ -8,11 +8,15 @@ temporary folder so that tests and single-machine runs still work.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+from lakewright.sources.files import find_files
+from lakewright.sources.tables import table_path
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
@@ -45,3 +49,19 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` below the shared root."""
     return f"{shared_root(spark)}/{job}/run-{uuid.uuid4().hex}"
+
+
+def job_folder(spark: SparkSession, job: str, data_dir: str, *tables: str) -> str:
+    """The lasting folder of ``job`` for these source tables, so that each run resumes where the last one stopped.
+
+    The folder belongs to the tables' paths and to the oldest file of each.  It stays the same while tables gain files;
+    a table that is written anew gets a fresh folder, as its old lake and checkpoint no longer describe it.
+    """
+    known = []
+    for table in tables:
+        source = table_path(data_dir, table)
+        files = [f for f in find_files(spark, source) if not f.is_folder]
+        files = files or [f for f in find_files(spark, f"{source}/[!_.]*") if not f.is_folder]
+        oldest = min(((f.written_ms, f.path, f.length) for f in files), default=None)
+        known.append(f"{source} {oldest}")
+    return f"{shared_root(spark)}/{job}/{'-'.join(tables)}-{hashlib.sha256(' '.join(known).encode()).hexdigest()[:16]}"

@@ -155,7 +155,7 @@ def test_current_state_restart_applies_nothing_twice(spark, sf0001, tmp_path):
 
     table, ck = str(tmp_path / "t"), str(tmp_path / "ck")
     for _ in range(2):
-        run_to_end(merge_changes_into(current_pricing(table_stream(spark, sf0001, "pricing_changes")), table, ck))
+        run_to_end(merge_changes_into(current_pricing(table_stream(spark, sf0001, "pricing_changes")), table, ck, ["order_id"]))
     got = current_rows(spark, table, ["order_id"])
     _, want = duck(sf0001, "SELECT count(*), count(DISTINCT after.order_id) FROM pricing_changes WHERE after.order_id IS NOT NULL")
     assert got.count() == want[0][1]
@@ -179,7 +179,7 @@ def test_stream_picks_up_new_files_once(spark, sf0001, tmp_path):
     def run():
         stream = (spark.readStream.schema(schema).option("pathGlobFilter", "pricing_changes.parquet")
                   .option("recursiveFileLookup", "true").parquet(str(src)))
-        run_to_end(merge_changes_into(current_pricing(stream), table, ck))
+        run_to_end(merge_changes_into(current_pricing(stream), table, ck, ["order_id"]))
         return {r.order_id: r.versions for r in current_rows(spark, table, ["order_id"]).collect()}
 
     first = run()
@@ -238,3 +238,38 @@ def test_current_table_is_empty_before_the_first_batch(spark, tmp_path):
     assert current_rows(spark, str(tmp_path / "nothing-yet"), ["order_id"], schema).count() == 0
     with pytest.raises(Exception):
         current_rows(spark, str(tmp_path / "nothing-yet"), ["order_id"])
+
+
+def test_jobs_resume_on_their_folder(spark, sf0001, tmp_path):
+    """A second run adds no rows, a new file is picked up once, and a table written anew starts afresh."""
+    import shutil
+
+    source = tmp_path / "in" / "pricing_changes.parquet"
+    source.mkdir(parents=True)
+    shutil.copy(f"{sf0001}/pricing_changes.parquet", source / "part-0.parquet")
+    rows = spark.read.parquet(f"{sf0001}/pricing_changes.parquet").count()
+    for expected in (rows, rows, 2 * rows, 2 * rows):
+        if expected > rows and not (source / "part-1.parquet").exists():
+            shutil.copy(source / "part-0.parquet", source / "part-1.parquet")
+        assert C.pricing_cdc_landing(spark, str(tmp_path / "in")).count() == expected
+        assert C.pricing_current_state(spark, str(tmp_path / "in")).agg(F.sum("versions")).first()[0] == expected
+    rewritten = tmp_path / "new"
+    (rewritten / "pricing_changes.parquet").mkdir(parents=True)
+    spark.read.parquet(str(source)).limit(10).coalesce(1).write.mode("append").parquet(str(rewritten / "pricing_changes.parquet"))
+    assert C.pricing_cdc_landing(spark, str(rewritten)).count() == 10
+
+
+def test_reading_current_rows_needs_one_snapshot_and_few_batches(spark, tmp_path):
+    from lakewright.streaming.landing import run_to_end
+    from lakewright.streaming.merge import current_rows, merge_changes_into
+
+    source, table = str(tmp_path / "in"), str(tmp_path / "table")
+    for i in range(8):
+        spark.createDataFrame([(k, i) for k in range(i, 9)], "k long, v long").coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema("k long, v long").option("maxFilesPerTrigger", 1).parquet(source)
+    state = stream.groupBy("k").agg(F.max("v").alias("v"))
+    run_to_end(merge_changes_into(state, table, str(tmp_path / "checkpoint"), ["k"], batches_per_snapshot=3))
+    got = current_rows(spark, table, ["k"])
+    assert {tuple(r) for r in got.collect()} == {(k, min(k, 7)) for k in range(9)}
+    batches = {path.split("batch_id=")[1].split("/")[0] for path in got.inputFiles()}
+    assert batches == {"5", "6", "7"}  # the snapshot after batch 5, and what came later

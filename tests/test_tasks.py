@@ -134,7 +134,7 @@ def test_expiring_task_state_matches_the_full_rule(spark, sf0001):
     run = run_folder(spark, "state/task_expiring_test")
     # a year-long time to live keeps every task of the test table in state
     state = expiring_task_state(table_stream(spark, sf0001, "task_events"), "366 days", 366 * 86_400_000)
-    run_to_end(merge_changes_into(state, f"{run}/table", f"{run}/checkpoint"))
+    run_to_end(merge_changes_into(state, f"{run}/table", f"{run}/checkpoint", ["task_id"]))
     got = current_rows(spark, f"{run}/table", ["task_id"])
     assert rows_of(got) == rows_of(T.current_tasks(spark, sf0001).select(*got.columns))
 
@@ -149,7 +149,7 @@ def test_expiring_task_state_drops_idle_tasks(spark, sf0001, tmp_path):
     events = spark.read.parquet(f"{sf0001}/task_events.parquet")
     stream = spark.readStream.schema(events.schema).option("pathGlobFilter", "task_events.parquet").parquet(sf0001)
     q = run_to_end(merge_changes_into(expiring_task_state(stream, "1 hour", 3_600_000),
-                                      str(tmp_path / "t"), str(tmp_path / "ck")))
+                                      str(tmp_path / "t"), str(tmp_path / "ck"), ["task_id"]))
     rows = [p.stateOperators[0].numRowsTotal for p in q.recentProgress if p.stateOperators]
     assert rows[0] == events.select("task_id").distinct().count()
     # after the data batch the watermark is the newest write minus one hour; a task expires once the
