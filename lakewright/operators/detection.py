@@ -51,7 +51,7 @@ def _walk_sorted_images(kept: DataFrame, iou: float, k: int) -> DataFrame:
                 if len(acc) >= k:
                     continue
                 box = (cols["ymin"][i], cols["xmin"][i], cols["ymax"][i], cols["xmax"][i])
-                if any(_iou(a, box) > iou for a in acc):
+                if any(box_overlap(a, box) > iou for a in acc):
                     continue
                 acc.append(box)
                 for c in CANDIDATE_COLUMNS:
@@ -67,7 +67,7 @@ def _area(b) -> float:
     return h * w if h > 0 and w > 0 else 0.0
 
 
-def _iou(a, b) -> float:
+def box_overlap(a, b) -> float:
     """IoU of two ``(ymin, xmin, ymax, xmax)`` tuples; 0 when either box is empty."""
     ih = min(a[2], b[2]) - max(a[0], b[0])
     iw = min(a[3], b[3]) - max(a[1], b[1])

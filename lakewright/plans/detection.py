@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.operators import detection, images, keypoints, stats
+from lakewright.operators import accuracy, detection, images, keypoints, stats
 from lakewright.sources.tables import read_table
 from lakewright.workspace import run_folder
 
@@ -103,12 +103,13 @@ def fixed_length_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw predictions (score above 0.2, top 20 per image) paired with the published boxes.
+    """Each image's predictions scoring above 0.2, at most 20, beside its true boxes."""
+    return detection.align_ground_truth(_boxes_only(spark, data_dir), read_table(spark, data_dir, "ground_truth"), 0.2, 20)
 
-    The published boxes, those the service accepts after suppression, serve
-    as the comparison side of each image.
-    """
-    return detection.align_ground_truth(_boxes_only(spark, data_dir), accepted_boxes(spark, data_dir), 0.2, 20)
+
+def detection_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average precision of the detector per class and overlap limit, against the annotators' boxes."""
+    return accuracy.average_precision(_boxes_only(spark, data_dir), read_table(spark, data_dir, "ground_truth"))
 
 
 def crop_detections(spark: SparkSession, data_dir: str) -> DataFrame:

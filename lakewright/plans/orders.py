@@ -178,35 +178,6 @@ def avro_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.avro_round_trip(items, ROUND_TRIP_WRITER, ROUND_TRIP_READER)
 
 
-def document_change_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy existing pricing documents, then follow their changes into a current document table.
-
-    Snapshot reads (``op = r``) are the existing documents and inserts and
-    updates the change stream.  Documents are kept schemaless: the JSON of
-    each change's after image, read as VARIANT, fields taken by path.  One row
-    per document id: the newest document by commit time and position, and the
-    number of versions seen.  The newest version is found by aggregation, so
-    a much-changed document is reduced per task before the shuffle.
-    """
-    changes = read_table(spark, data_dir, "pricing_changes").filter(F.col("after").isNotNull())
-    docs = changes.select("op", "ts_ms", "partition", "offset", F.to_json("after").alias("json"))
-    keyed = docs.withColumn("doc_id", F.try_variant_get(F.try_parse_json("json"), "$.order_id", "string"))
-    latest = keyed.filter(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
-        F.max(F.struct("ts_ms", "partition", "offset", "op", "json")).alias("last"),
-        F.count(F.lit(1)).alias("versions"),
-    )
-    doc = F.try_parse_json("last.json")
-    return latest.select(
-        "doc_id",
-        F.col("last.op").alias("last_op"),
-        F.col("last.ts_ms").alias("last_ts_ms"),
-        F.try_variant_get(doc, "$.package_type", "string").alias("package_type"),
-        F.try_variant_get(doc, "$.price", "bigint").alias("price"),
-        F.to_json(doc).alias("document"),
-        F.col("versions").cast("long"),
-    )
-
-
 def fetch_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the media behind face-event links; unreachable links give a per-row error."""
     events = spark.read.parquet(f"{land_face_events(spark, data_dir)}/rows")

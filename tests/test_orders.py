@@ -116,13 +116,6 @@ def test_fetch_reports_errors_per_row(spark, sf001, tmp_path):
     assert O.fetch_blobs(spark, sf001).count() == O.face_event_decode(spark, sf001).filter("event_link is not null").count()
 
 
-def test_document_ingest_keeps_latest(spark, sf001):
-    docs = O.document_change_ingest(spark, sf001)
-    _, n = duck(sf001, "SELECT count(DISTINCT after.order_id) FROM pricing_changes WHERE after IS NOT NULL")
-    assert docs.count() == n[0][0]
-    assert docs.filter(F.col("versions") < 1).count() == 0
-
-
 def test_json_events_route_bad_values(spark):
     from lakewright.operators.messages import decode_json_events
 
