@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakewright.functions.time import iso_instant, utc_date
-from lakewright.operators import billing, cdc, pricing
+from lakewright.operators import billing, cdc, pricing, subscriptions
 from lakewright.operators.billing import PRICING_COLUMNS
 from lakewright.plans.billing import BILLING_UTC_OFFSET_HOURS, append_with_count
 from lakewright.sources.streams import table_stream
@@ -106,6 +106,17 @@ def package_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pricing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that each order went through, with the time span in which it held."""
+    return pricing.pricing_versions(read_table(spark, data_dir, "pricing_changes"))
+
+
+def subscriptions_active_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, cameras and accounts in service on every day of the billing zone."""
+    orders = pricing.current_pricing(read_table(spark, data_dir, "pricing_changes"))
+    return subscriptions.active_per_day(orders, BILLING_UTC_OFFSET_HOURS)
+
+
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert, update and delete events between the pricing state before July 2024 and now.
 
@@ -244,6 +255,26 @@ WHERE o.order_id IS NULL OR n.order_id IS NULL
    OR ({", ".join("o." + c for c in PRICING_COLUMNS)}) IS DISTINCT FROM ({", ".join("n." + c for c in PRICING_COLUMNS)})
 """
 
+PRICING_HISTORY_SQL = f"""
+WITH m AS (
+  SELECT *, lag(after) OVER w AS was, row_number() OVER w AS place FROM pricing_changes WHERE after.order_id IS NOT NULL
+  WINDOW w AS (PARTITION BY after.order_id ORDER BY ts_ms, "timestamp", "partition", "offset")),
+b AS (SELECT * FROM m WHERE place = 1 OR was IS DISTINCT FROM after)
+SELECT {_PARSED_AFTER}, CAST(row_number() OVER w AS INTEGER) AS version, make_timestamptz(ts_ms * 1000) AS valid_from,
+       make_timestamptz(lead(ts_ms) OVER w * 1000) AS valid_to
+FROM b WINDOW w AS (PARTITION BY after.order_id ORDER BY place)
+"""
+
+# States the counts day by day, with one row per order and day.
+ACTIVE_DAILY_SQL = f"""
+WITH o AS (
+  SELECT camera_sn, account_id, timezone('UTC', start_date_time) + INTERVAL 7 HOUR AS s, timezone('UTC', end_date_time) + INTERVAL 7 HOUR AS e
+  FROM ({PRICING_CURRENT_SQL}) WHERE end_date_time > start_date_time),
+d AS (SELECT unnest(generate_series(date_trunc('day', min(s)), max(e), INTERVAL 1 DAY)) AS d FROM o)
+SELECT CAST(d AS DATE) AS day, count(*) AS orders, count(DISTINCT camera_sn) AS cameras, count(DISTINCT account_id) AS accounts
+FROM d JOIN o ON s < d + INTERVAL 1 DAY AND e > d GROUP BY ALL
+"""
+
 TABLE_GROWTH_SQL = """
 WITH added AS (
   SELECT source."table" AS source_table, CAST(timezone('UTC', make_timestamptz(ts_ms * 1000)) AS DATE) AS day
