@@ -32,7 +32,7 @@ def _num(c: Column) -> Column:
 
 def _clean_point(p: Column) -> Column:
     """A point with NaN read as NULL; a point that lacks one coordinate has neither."""
-    whole = ~F.isnan(p["y"]) & ~F.isnan(p["x"])
+    whole = _num(p["y"]).isNotNull() & _num(p["x"]).isNotNull()
     y, x = (F.when(whole, _num(p[c])) for c in ("y", "x"))
     return F.named_struct(F.lit("y"), y, F.lit("x"), x, F.lit("score"), _num(p["score"]))
 

@@ -90,6 +90,42 @@ def admit_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
+def pending_records(admitted: DataFrame) -> DataFrame:
+    """The first record of every admitted detection task, in the layout of task writes: it is waiting."""
+    waiting = admitted.filter(F.col("accepted") & (F.col("endpoint") == "process"))
+    return _records(waiting, F.col("received_at"), general=F.lit("PENDING"), upload=F.lit("PENDING"), start_upload=F.col("start_upload"))
+
+
+def final_records(results: DataFrame, tasks: DataFrame, finished: Column) -> DataFrame:
+    """The last record of every task with a result, in the layout of task writes.
+
+    ``results`` come from ``detection_results`` and ``tasks`` from ``admit_uploads``.  The record is written at
+    ``finished``, or right after the task's upload if that is later, so it always follows the waiting one.
+    """
+    known = results.join(tasks.select("image_id", "received_at", "start_upload", "upload_path", "content_type"), "image_id")
+    at = F.greatest(finished, F.timestamp_micros(F.unix_micros("received_at") + 1))
+    return _records(
+        known, at, general=F.col("status"), upload=F.lit("SUCCESS"), detection=F.col("status"),
+        start_upload=F.col("start_upload"), end_detection=epoch_stamp(at), path=F.col("upload_path"),
+        file_type=F.col("content_type"), result=F.col("results"), drawing=F.col("draw_path"), error=F.col("error"),
+    )
+
+
+def _records(rows: DataFrame, at: Column, **values: Column) -> DataFrame:
+    def value(name: str, kind: str = "string") -> Column:
+        return values.get(name, F.lit(None)).cast(kind)
+
+    boxes = "array<struct<confidence_level:string,box:string,class_name:string>>"
+    times = ("start_upload", "end_upload", "start_detection", "end_detection")
+    return rows.select(
+        "task_id", at.alias("written_at"),
+        F.struct(*(value(v).alias(f"{v}_status") for v in ("general", "upload", "detection"))).alias("status"),
+        F.struct(*(value(v).alias(v) for v in times)).alias("time"),
+        F.struct(value("path").alias("path"), value("file_type").alias("file_type")).alias("upload_result"),
+        value("result", boxes).alias("detection_result"), value("drawing").alias("detection_draw_url"), value("error").alias("error"),
+    )
+
+
 def task_state(events: DataFrame) -> DataFrame:
     """Latest record per task from its writes; works on a batch or a stream.
 

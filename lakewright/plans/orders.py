@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakewright.operators import messages
 from lakewright.plans.billing import append_with_count
-from lakewright.sources.blobs import fetch_blobs as fetch_blob_column
+from lakewright.sources.blobs import attach_blobs, landed_answers
 from lakewright.sources.streams import publish, topic_source
 from lakewright.sources.tables import read_table
 from lakewright.streaming.fanout import land_split, run_split_to_end
@@ -143,6 +143,7 @@ def latest_car_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_face_events(spark: SparkSession, data_dir: str) -> str:
     """Stream face events into a table of typed rows and an error table; return their folder."""
     run = job_folder(spark, "lake/face_events", data_dir, "broker_messages")
+    messages.allow_repeated_names(spark)
     msgs = topic_source(spark, [FACE_EVENTS_TOPIC], landed_folder=data_dir)
     keep = [F.col("partition"), F.col("offset"), F.col("timestamp").alias("event_time")]
     decoded = messages.decode_json_events(msgs, FACE_EVENT_FIELDS, keep)
@@ -179,9 +180,9 @@ def avro_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the media behind face-event links; unreachable links give a per-row error."""
-    events = spark.read.parquet(f"{land_face_events(spark, data_dir)}/rows")
-    return fetch_blob_column(events.filter(F.col("event_link").isNotNull()), "event_link")
+    """The media behind every face event's link, from the landed web responses, or why there is none."""
+    events = spark.read.parquet(f"{land_face_events(spark, data_dir)}/rows").filter(F.col("event_link").isNotNull())
+    return attach_blobs(events, "event_link", landed_answers(read_table(spark, data_dir, "media_responses")))
 
 
 # DuckDB statements stating what the jobs return, used to test them.
@@ -204,3 +205,9 @@ SELECT "partition", "offset", event_time,
 ) + "\nFROM o\n"
 
 AVRO_ROUND_TRIP_SQL = "SELECT CAST(position AS BIGINT) AS col1, name AS col2 FROM label_items"
+
+FETCHED_MEDIA_SQL = f"""
+SELECT event_link AS url, CASE WHEN status = 200 THEN body END AS content,
+       CASE WHEN url IS NULL THEN 'no answer' WHEN status <> 200 THEN 'status ' || status END AS error
+FROM ({FACE_EVENT_DECODE_SQL}) LEFT JOIN media_responses ON event_link = url WHERE event_link IS NOT NULL
+"""

@@ -10,10 +10,10 @@ from lakewright.operators import detection, images, stats, tasks
 from lakewright.plans import detection as det
 from lakewright.sources.blobs import dated_blob_sink, read_blob_store
 from lakewright.sources.streams import table_stream
-from lakewright.sources.tables import read_table
+from lakewright.sources.tables import parquet_append, read_table
 from lakewright.streaming.landing import run_to_end
 from lakewright.streaming.merge import current_rows, merge_changes_into
-from lakewright.workspace import job_folder, run_folder, shared_root
+from lakewright.workspace import job_folder, run_folder
 
 
 def admitted_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +31,11 @@ def store_uploads(spark: SparkSession, admitted: DataFrame) -> str:
     return store
 
 
+def task_writes(spark: SparkSession, data_dir: str) -> str:
+    """Path of the table that every record of these uploads' tasks is appended to."""
+    return f"{job_folder(spark, 'tables/task_writes', data_dir, 'uploads')}/table"
+
+
 def upload_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admit uploads, derive task ids and paths, store accepted images, record PENDING tasks."""
     admitted = admitted_uploads(spark, data_dir)
@@ -38,15 +43,7 @@ def upload_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     admitted.filter(~F.col("accepted")).select("image_id", "endpoint", "content_type", "reason").write.mode(
         "append"
     ).parquet(run_folder(spark, "reports/rejected_uploads"))
-    pending = admitted.filter(F.col("accepted") & (F.col("endpoint") == "process")).select(
-        "task_id", F.col("received_at").alias("written_at"),
-        F.struct(F.lit("PENDING").alias("general_status"), F.lit("PENDING").alias("upload_status"),
-                 F.lit(None).cast("string").alias("detection_status")).alias("status"),
-        F.struct(F.col("start_upload"), F.lit(None).cast("string").alias("end_upload"),
-                 F.lit(None).cast("string").alias("start_detection"),
-                 F.lit(None).cast("string").alias("end_detection")).alias("time"),
-    )
-    pending.write.mode("append").parquet(f"{shared_root(spark)}/tables/task_writes")
+    parquet_append(tasks.pending_records(admitted), task_writes(spark, data_dir))
     return admitted.select("image_id", "accepted", "reason", "task_id", "upload_path", "start_upload")
 
 
@@ -101,7 +98,10 @@ def task_status_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detection_task_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final result of every admitted detection task; one failing image fails only its task."""
+    """Final result of every admitted detection task; one failing image fails only its task.
+
+    Each result is also appended to the task writes, as the task's final record.
+    """
     admitted = admitted_uploads(spark, data_dir).filter(F.col("accepted") & (F.col("endpoint") == "process"))
     task_rows = admitted.select("image_id", "task_id", "received_at")
     decoded = det.decoded_images(spark, data_dir).select("image_id", "ok", "height", "width", "error")
@@ -109,10 +109,20 @@ def detection_task_results(spark: SparkSession, data_dir: str) -> DataFrame:
     boxes = detection.boxes_to_pixels(det.accepted_boxes(spark, data_dir), sizes)
     labelled = detection.label_lookup(boxes, det.categories(spark, data_dir))
     results = tasks.detection_results(task_rows, decoded, labelled)
-    results.write.mode("append").parquet(f"{shared_root(spark)}/tables/task_results")
+    stored = run_folder(spark, "tables/task_results")
+    results.write.parquet(stored)
+    results = spark.read.schema(results.schema).parquet(stored)
+    parquet_append(tasks.final_records(results, admitted, F.current_timestamp()), task_writes(spark, data_dir))
     return results
 
 
+def detection_task_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admit all uploads, analyse their images, and return the latest record of every task."""
+    upload_admission(spark, data_dir)
+    detection_task_results(spark, data_dir)
+    return tasks.task_state(spark.read.parquet(task_writes(spark, data_dir)))
+
+
 def detection_service_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admit, store, decode, detect (stand-in model), suppress, label and publish task results.
 

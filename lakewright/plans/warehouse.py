@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lakewright.operators import relational, stats, warehouse
 from lakewright.operators.dedupe import dedupe_by_key
 from lakewright.sources.tables import parquet_append, read_table, replace_table
-from lakewright.sources.text import csv_partitioned_write
+from lakewright.sources.text import csv_partitioned_read, csv_partitioned_write
 from lakewright.workspace import run_folder
 
 RAW_TABLES = [
@@ -131,7 +131,7 @@ def customer_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "exports/customer_csv")
     csv_partitioned_write(dim, out, "Customer_Segment", ["Customer_ID"])
     schema = ", ".join(f"`{c}` string" for c in warehouse.CUSTOMER_COLUMNS)
-    back = spark.read.schema(schema).option("header", True).csv(out)
+    back = csv_partitioned_read(spark, out, schema, "Customer_Segment")
     return back.groupBy(F.col("Customer_Segment").alias("segment")).agg(F.count(F.lit(1)).alias("rows"))
 
 

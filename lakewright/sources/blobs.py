@@ -7,8 +7,8 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from lakewright.workspace import run_folder
 
 
 def dated_blob_sink(blobs: DataFrame, store: str) -> None:
@@ -39,48 +39,51 @@ def image_file_scan(spark: SparkSession, path: str, glob: str | None = None) ->
     return reader.option("recursiveFileLookup", "true").load(path)
 
 
-FETCH_SCHEMA = T.StructType([
-    T.StructField("url", T.StringType()),
-    T.StructField("content", T.BinaryType()),
-    T.StructField("error", T.StringType()),
-])
+def read_file_url(url: str) -> bytes:
+    """Read a plain path or ``file://`` URL that the executor can open.  Give it only links from trusted places."""
+    if "://" in url and not url.startswith("file://"):
+        raise ValueError(f"not a file: {url}")
+    with open(url.removeprefix("file://"), "rb") as file:
+        return file.read()
 
 
-def read_local_or_file_url(url: str) -> bytes:
-    """Fetch ``file://`` URLs and plain paths; other schemes need a fetcher."""
-    if url.startswith("file://"):
-        url = url[len("file://"):]
-    elif "://" in url:
-        raise ValueError(f"no fetcher for scheme {url.split('://', 1)[0]}")
-    with open(url, "rb") as fh:
-        return fh.read()
+def fetched_answers(links: DataFrame, fetch: Callable[[str], bytes]) -> DataFrame:
+    """Ask ``fetch`` for each distinct, non-null link once over all tasks: ``url, content, error``.
 
-
-def fetch_blobs(df: DataFrame, url_col: str, fetch: Callable[[str], bytes] = read_local_or_file_url) -> DataFrame:
-    """Fetch the bytes behind each URL on the executors; one row per input row.
-
-    ``fetch(url) -> bytes`` runs per URL in Arrow batches; a failure becomes
-    that row's ``error`` and never fails the task.  Distinct URLs are fetched
-    once per task batch.
+    ``fetch`` runs on the executors.  What it raises becomes the link's ``error`` and fails nothing else.  Answers are
+    stored before use, so no later step asks again.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            seen: dict[str, tuple[bytes | None, str | None]] = {}
-            contents, errors = [], []
             for url in batch["url"]:
-                if url is None:
-                    contents.append(None)
-                    errors.append("missing url")
-                    continue
-                if url not in seen:
-                    try:
-                        seen[url] = (fetch(url), None)
-                    except Exception as exc:
-                        seen[url] = (None, str(exc) or type(exc).__name__)
-                c, e = seen[url]
-                contents.append(c)
-                errors.append(e)
-            yield pd.DataFrame({"url": batch["url"], "content": contents, "error": errors})
-
-    return df.select(F.col(url_col).alias("url")).mapInPandas(run, FETCH_SCHEMA)
+                try:
+                    answer = (url, fetch(url), None)
+                except Exception as failure:
+                    answer = (url, None, str(failure) or type(failure).__name__)
+                yield pd.DataFrame([answer], columns=["url", "content", "error"])
+
+    spark = links.sparkSession
+    folder = run_folder(spark, "stores/fetched")
+    asked = links.toDF("url").where("url IS NOT NULL").distinct()
+    asked.mapInPandas(run, "url string, content binary, error string").write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def landed_answers(responses: DataFrame) -> DataFrame:
+    """What landed web responses (``url, status, body``, one per link) answer: ``url, content, error``."""
+    good = F.col("status") == 200
+    return responses.select(
+        "url", F.when(good, F.col("body")).alias("content"),
+        F.when(~good | F.col("status").isNull(), F.concat(F.lit("status "), F.coalesce(F.col("status").cast("string"), F.lit("missing")))).alias("error"),
+    )
+
+
+def attach_blobs(df: DataFrame, url_col: str, answers: DataFrame) -> DataFrame:
+    """The answer to every row's link: ``url, content, error``, one row per input row.
+
+    Links match exactly, case included.  A link without an answer and a missing link are errors of their own.
+    """
+    found = df.select(F.col(url_col).alias("url")).join(answers.withColumn("answered", F.lit(True)), "url", "left")
+    error = F.when(F.col("url").isNull(), "missing url").when(F.col("answered").isNull(), "no answer").otherwise(F.col("error"))
+    return found.select("url", "content", error.alias("error"))

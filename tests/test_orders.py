@@ -1,4 +1,5 @@
 import json
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,17 +104,41 @@ def test_published_events_parse_back(spark, sf001):
     assert sorted(back, key=repr) == sorted([tuple(r) for r in decoded.select(*cols).collect()], key=repr)
 
 
-def test_fetch_reports_errors_per_row(spark, sf001, tmp_path):
-    from lakewright.sources.blobs import fetch_blobs
+def test_each_link_is_fetched_once(spark, tmp_path):
+    from lakewright.sources.blobs import attach_blobs, fetched_answers, read_file_url
 
     # made-up file and links for the test
-    f = tmp_path / "a.bin"
-    f.write_bytes(b"abc")
-    df = spark.createDataFrame([(f"file://{f}",), (str(tmp_path / "missing"),), (None,), ("https://example.invalid/x",)], "url string")
-    got = {r.url: r for r in fetch_blobs(df, "url").collect()}
-    assert got[f"file://{f}"].content == b"abc" and got[f"file://{f}"].error is None
-    assert got[str(tmp_path / "missing")].error and got["https://example.invalid/x"].error
-    assert O.fetch_blobs(spark, sf001).count() == O.face_event_decode(spark, sf001).filter("event_link is not null").count()
+    file, calls = tmp_path / "a.bin", tmp_path / "calls"
+    file.write_bytes(b"abc")
+    calls.mkdir()
+
+    def fetch(url):
+        (calls / uuid.uuid4().hex).write_text(url)
+        return read_file_url(url)
+
+    links = [f"file://{file}", str(tmp_path / "missing"), None, "https://example.invalid/x"] * 50
+    df = spark.createDataFrame([(link,) for link in links], "link string").repartition(7)
+    rows = attach_blobs(df, "link", fetched_answers(df, fetch)).collect()
+    assert len(rows) == len(links)
+    got = {r.url: (r.content, r.error) for r in rows}
+    assert got[f"file://{file}"] == (b"abc", None) and got[None] == (None, "missing url")
+    assert all(got[link][0] is None and got[link][1] for link in links[1:4])
+    assert sorted(c.read_text() for c in calls.iterdir()) == sorted({link for link in links if link})
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_media_come_from_the_landed_responses(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    assert_matches_sql(O.fetch_blobs(spark, data), data, O.FETCHED_MEDIA_SQL)
+
+
+def test_events_that_repeat_a_name_are_valid(spark):
+    from lakewright.operators.messages import allow_repeated_names, decode_json_events
+
+    allow_repeated_names(spark)
+    df = spark.createDataFrame([(b'{"label": "a", "label": "b"}',)], "value binary")  # made up for the test
+    row = decode_json_events(df, O.FACE_EVENT_FIELDS, []).first()
+    assert (row.label, row.decode_error) == ("b", None)
 
 
 def test_json_events_route_bad_values(spark):

@@ -149,3 +149,15 @@ def test_probe_rates_truncate_and_skip_zero_elapsed(spark):
     r = probe_rates(df, "k", "at", "n").collect()[0]
     # rates 7, (zero elapsed: none), 2 (5 div 2), 0 (1 div 3); mean 3
     assert (r.samples, r.rate) == (3, 3)
+
+
+def test_csv_export_keeps_every_value(spark, tmp_path):
+    from lakewright.sources.text import csv_partitioned_read, csv_partitioned_write
+
+    # made-up texts for the test
+    texts = [" a ", "x\ny", "x\r\ny", 'say "hi"', '"', '""', "", None, "a,b", "\\", "\\\"", "\ttab", "Ünï"]
+    rows = [(i, a, b) for i, (a, b) in enumerate((a, b) for a in texts for b in texts if "\r" not in (b or ""))]
+    df, schema = spark.createDataFrame(rows, "id long, t string, seg string"), "id long, t string, seg string"
+    csv_partitioned_write(df, str(tmp_path / "out"), "seg")
+    back = csv_partitioned_read(spark, str(tmp_path / "out"), schema, "seg")
+    assert sorted(tuple(r) for r in back.collect()) == rows

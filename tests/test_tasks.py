@@ -159,3 +159,15 @@ def test_expiring_task_state_drops_idle_tasks(spark, sf0001, tmp_path):
     cutoff = newest - dt.timedelta(hours=2)
     assert rows[-1] == last.filter(F.col("last") >= F.lit(cutoff)).count()
     assert rows[-1] < rows[0]
+
+
+def test_a_finished_task_ends_with_its_result(spark, sf0001):
+    latest = {r.task_id: r for r in T.detection_task_status(spark, sf0001).collect()}
+    results = T.detection_task_results(spark, sf0001).collect()
+    statuses = {}
+    for r in results:
+        statuses.setdefault(r.task_id, set()).add((r.status, r.error, r.draw_path))
+    assert set(latest) == set(statuses) and latest
+    for task, record in latest.items():
+        assert (record.status.general_status, record.error, record.detection_draw_url) in statuses[task]
+        assert record.writes >= 2
