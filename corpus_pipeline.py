@@ -30,7 +30,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     classes = near_copies.copy_classes(numbered, key="row").join(numbered.select("row", "doc_id"), "row")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
     kept = stored(classes.groupBy("class_id").agg(first).select("first.row"), "kept")
-    return numbered.join(kept, "row", "left_semi").select(docs.columns)
+    # Merging serves at every size; a broadcast of the kept rows would stop fitting as the corpus grows.
+    return numbered.join(kept.hint("merge"), "row", "left_semi").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -174,6 +174,13 @@ def links_between(led: DataFrame, least: float) -> DataFrame:
     )
 
 
+def undecided(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``pairs`` (leader ``a``, ``b``) of leaders whose documents aren't all in the leader's own group yet."""
+    named = pairs.join(groups.toDF("a", "a_group"), "a", "left").join(groups.toDF("b", "b_group"), "b", "left")
+    apart = ~F.coalesce("a_group", "a").eqNullSafe(F.coalesce("b_group", "b"))
+    return pairs.join(named.where(apart).select("a").distinct(), "a", "left_semi").select("a", "b")
+
+
 def copy_classes(docs: DataFrame, least: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, class_id`` for every row of ``docs``: the smallest key of the documents it is linked to, itself included.
 
@@ -182,7 +189,8 @@ def copy_classes(docs: DataFrame, least: float = 0.8, key: str = "doc_id", text:
     repeated rows; a row without a key gets the class of equal texts, or null.
 
     Each bucket of a band compares its smallest key, the leader, with all others.  That unites large groups of copies
-    without a row for each pair; links between groups under one leader are then searched for.
+    without a row for each pair; links between groups under one leader are then searched for.  A document that has
+    several leaders meets the lowest one first, and the others only if that leaves something open.
     """
     sketches = stored(sketched(docs, key, text), "sketches")
     texts = sketches.groupBy("same1", "same2").agg(F.min("id").alias("first"))
@@ -192,10 +200,12 @@ def copy_classes(docs: DataFrame, least: float = 0.8, key: str = "doc_id", text:
     shared = bands.groupBy("band").agg(F.count("*").alias("size"), F.min("id").alias("low")).where("size > 1")
     buckets = stored(bands.join(shared.select("band", "low"), "band"), "buckets")
 
-    pairs = buckets.where("id <> low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
-    led = stored(compared(pairs, sketches), "led")
+    pairs = stored(buckets.where("id <> low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
     close = similar(F.col("common"), F.col("a_size") + F.col("size"), least)
-    links = led.where(close).select("a", "b")
+    lowest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    first_links = stored(compared(lowest, sketches).where(close).select("a", "b"), "links")
+    led = stored(compared(undecided(pairs, components(first_links)), sketches), "led")
+    links = first_links.union(led.where(close).select("a", "b"))
     groups = components(links).toDF("b", "component")
     led = led.join(groups, "b", "left").withColumn("component", F.coalesce("component", "b"))
     more = compared(links_between(led, least), sketches).where(close).select("a", "b")
