@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -112,3 +112,53 @@ def average_precision(predictions: DataFrame, truth: DataFrame, iou_percents: Se
             F.coalesce("average_precision", F.lit(0.0)).alias("average_precision"),
         )
     )
+
+
+def _overlap(a: Column, b: Column) -> Column:
+    """``box_overlap`` of two structs with the box fields."""
+    sides = [(F.least(a[high], b[high]) - F.greatest(a[low], b[low])) for low, high in (("ymin", "ymax"), ("xmin", "xmax"))]
+    inter = F.when((sides[0] > 0) & (sides[1] > 0), sides[0] * sides[1]).otherwise(0.0)
+    areas = [F.when((x["ymax"] > x["ymin"]) & (x["xmax"] > x["xmin"]), (x["ymax"] - x["ymin"]) * (x["xmax"] - x["xmin"])).otherwise(0.0)
+             for x in (a, b)]
+    union = areas[0] + areas[1] - inter
+    return F.when((areas[0] > 0) & (areas[1] > 0) & (union > 0), inter / union).otherwise(0.0)
+
+
+def class_confusion(predictions: DataFrame, truth: DataFrame, iou: float = 0.5) -> DataFrame:
+    """How often each true class was detected as each class: ``true_class, predicted_class, boxes``.
+
+    In every image the pair with the greatest overlap matches first, whatever its classes, then the next whose boxes are
+    both free, down to ``iou``.  Missed boxes have no predicted class, invented ones no true class.
+    """
+
+    def per_image(boxes: DataFrame, name: str) -> DataFrame:
+        held = F.struct("idx", "class_id", *(F.col(c).cast("double").alias(c) for c in BOX_FIELDS))
+        return boxes.groupBy("image_id").agg(F.array_sort(F.collect_list(held)).alias(name))
+
+    # An image has few boxes, so both lists and their pairs stay small.
+    images = per_image(truth, "true").join(per_image(predictions, "found"), "image_id", "full")
+    images = images.select(*(F.coalesce(c, F.array().cast(images.schema[c].dataType)).alias(c) for c in ("true", "found")))
+    pairs = F.flatten(F.transform("true", lambda t, i: F.transform("found", lambda f, j: F.struct(
+        (-_overlap(t, f)).alias("order"), j.alias("found"), i.alias("true")))))
+    best_first = F.array_sort(F.filter(pairs, lambda p: p["order"] <= -iou))
+    nothing = F.array().cast("array<struct<order:double,found:int,true:int>>")
+
+    def match(taken: Column, pair: Column) -> Column:
+        used = F.exists(taken, lambda t: (t["found"] == pair["found"]) | (t["true"] == pair["true"]))
+        return F.when(used, taken).otherwise(F.concat(taken, F.array(pair)))
+
+    matched = images.withColumn("taken", F.aggregate(best_first, nothing, match))
+
+    def free(side: str) -> Column:
+        return F.filter(side, lambda _, i: ~F.exists("taken", lambda t: t[side] == i))
+
+    def outcome(true: Column | None, found: Column | None) -> Column:
+        none = F.lit(None).cast("long")
+        return F.struct((none if true is None else true).alias("true_class"), (none if found is None else found).alias("predicted_class"))
+
+    outcomes = F.concat(
+        F.transform("taken", lambda t: outcome(F.col("true")[t["true"]]["class_id"], F.col("found")[t["found"]]["class_id"])),
+        F.transform(free("true"), lambda t: outcome(t["class_id"], None)),
+        F.transform(free("found"), lambda f: outcome(None, f["class_id"])),
+    )
+    return matched.select(F.inline(outcomes)).groupBy("true_class", "predicted_class").agg(F.count("*").alias("boxes"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lakewright.functions.time import utc_date
+from lakewright.functions.time import MICROS_PER_DAY, utc_date
 
 
 def service_days(orders: DataFrame, offset_hours: int) -> DataFrame:
@@ -58,3 +58,34 @@ def active_per_day(orders: DataFrame, offset_hours: int) -> DataFrame:
     )
     days = F.explode(F.sequence("day", F.date_sub("next", 1)))
     return levels.where("orders > 0").select(days.alias("day"), *counted)
+
+
+def renewals_per_month(orders: DataFrame, newest: Column, offset_hours: int, days: int = 30) -> DataFrame:
+    """How many orders ended per month and package type, and how many were renewed: with the share as ``renewal_rate``.
+
+    An order is renewed if another one of the same account and service ends later and starts at most ``days`` after its
+    end.  Orders that ended less than ``days`` before ``newest`` (microseconds) are left out, as they still may be.
+
+    Only the earliest start among later ends matters.  It is found within each day first and then over one row per day,
+    so a busy account brings no more rows to one window than there are days.
+    """
+    same = ["account_id", "service"]
+    ended = orders.where("end_date_time > start_date_time").select(
+        *same, "package_type", F.unix_micros("start_date_time").alias("start"), F.unix_micros("end_date_time").alias("end"),
+        utc_date(F.col("end_date_time")).alias("day"), utc_date(F.col("end_date_time"), offset_hours).alias("local_day"),
+    )
+    before = Window.partitionBy(*same).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    by_day = ended.groupBy(*same, "day").agg(F.min("start").alias("start"))
+    other_days = by_day.select(*same, "day", F.min("start").over(before).alias("other_day"))
+    later = Window.partitionBy(*same, "day").orderBy(F.desc("end")).rangeBetween(Window.unboundedPreceding, -1)
+    limit = days * MICROS_PER_DAY
+    judged = ended.withColumn("same_day", F.min("start").over(later)).where(F.col("end") <= newest - limit)
+    # Orders without an account or a service find no partner here.
+    following = F.when(F.col("account_id").isNotNull() & F.col("service").isNotNull(), F.least("same_day", "other_day"))
+    renewed = F.coalesce(F.count_if(following <= F.col("end") + limit), F.lit(0))
+    return (
+        judged.join(other_days, [*same, "day"], "left")
+        .groupBy(F.trunc("local_day", "month").alias("month"), "package_type")
+        .agg(F.count("*").alias("ended"), renewed.alias("renewed"))
+        .withColumn("renewal_rate", F.col("renewed") / F.col("ended"))
+    )

@@ -117,6 +117,13 @@ def subscriptions_active_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscriptions.active_per_day(orders, BILLING_UTC_OFFSET_HOURS)
 
 
+def subscription_renewals_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ended and renewed subscriptions per month of the billing zone and package type."""
+    changes = read_table(spark, data_dir, "pricing_changes")
+    newest = changes.agg(F.max("ts_ms") * 1000).scalar()
+    return subscriptions.renewals_per_month(pricing.current_pricing(changes), newest, BILLING_UTC_OFFSET_HOURS)
+
+
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert, update and delete events between the pricing state before July 2024 and now.
 
@@ -316,3 +323,16 @@ SELECT topic, "partition", "offset", "timestamp", "key", "value" FROM (
   SELECT *, row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset" DESC) AS rn
   FROM broker_messages) WHERE rn <= 10
 """
+
+RENEWALS_SQL = f"""
+WITH o AS (
+  SELECT account_id, service, package_type, start_date_time AS s, end_date_time AS e FROM ({PRICING_CURRENT_SQL})
+  WHERE end_date_time > start_date_time),
+judged AS (
+  SELECT *, EXISTS (SELECT 1 FROM o n WHERE n.account_id = o.account_id AND n.service = o.service
+                    AND n.e > o.e AND epoch_us(n.s) <= epoch_us(o.e) + 30 * 86400000000) AS again
+  FROM o WHERE epoch_ms(e) <= (SELECT max(ts_ms) FROM pricing_changes) - 30 * 86400000::BIGINT)
+SELECT CAST(date_trunc('month', (e AT TIME ZONE 'UTC') + INTERVAL 7 HOUR) AS DATE) AS month, package_type,
+       count(*) AS ended, count_if(again) AS renewed, count_if(again) / count(*) AS renewal_rate
+FROM judged GROUP BY ALL
+"""

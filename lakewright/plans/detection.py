@@ -112,6 +112,11 @@ def detection_average_precision(spark: SparkSession, data_dir: str) -> DataFrame
     return accuracy.average_precision(_boxes_only(spark, data_dir), read_table(spark, data_dir, "ground_truth"))
 
 
+def detection_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which classes the service's published boxes mix up, miss or invent."""
+    return accuracy.class_confusion(accepted_boxes(spark, data_dir), read_table(spark, data_dir, "ground_truth"))
+
+
 def crop_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """One pixel crop per accepted box of every decoded image."""
     boxes = detection.boxes_to_pixels(accepted_boxes(spark, data_dir), image_sizes(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.operators import messages
+from lakewright.operators import messages, visits
 from lakewright.plans.billing import append_with_count
 from lakewright.sources.blobs import attach_blobs, landed_answers
 from lakewright.sources.streams import publish, topic_source
@@ -44,6 +44,9 @@ FACE_EVENT_FIELDS = [
     ("event_link", "$.event_link", "string"),
 ]
 
+# A person who isn't seen for so long has left.
+VISIT_GAP_MINUTES = 30
+
 # Writer and reader schemas of the Avro round trip: the reader renames by position.
 ROUND_TRIP_WRITER = [("id", "long"), ("id2", "string")]
 ROUND_TRIP_READER = [("col1", "long"), ("col2", "string")]
@@ -185,6 +188,22 @@ def fetch_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_blobs(events, "event_link", landed_answers(read_table(spark, data_dir, "media_responses")))
 
 
+def face_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who was there, from when to when: sightings less than half an hour apart make one visit.
+
+    The stream keeps each person's half hours up to date; the visits are put together from them on reading.
+    """
+    run = job_folder(spark, "state/face_visits", data_dir, "broker_messages")
+    messages.allow_repeated_names(spark)
+    msgs = topic_source(spark, [FACE_EVENTS_TOPIC], landed_folder=data_dir)
+    fields = [f for f in FACE_EVENT_FIELDS if f[0] == "user_id"]
+    seen = messages.decode_json_events(msgs, fields, [F.col("timestamp").alias("event_time")])
+    slots = visits.sightings_by_slot(seen, "user_id", "event_time", VISIT_GAP_MINUTES)
+    run_to_end(merge_changes_into(slots, f"{run}/table", f"{run}/checkpoint", ["user_id", "slot"]))
+    current = current_rows(spark, f"{run}/table", ["user_id", "slot"], slots.schema)
+    return visits.visits(current, "user_id", VISIT_GAP_MINUTES)
+
+
 # DuckDB statements stating what the jobs return, used to test them.
 
 FACE_EVENT_DECODE_SQL = """
@@ -211,3 +230,10 @@ SELECT event_link AS url, CASE WHEN status = 200 THEN body END AS content,
        CASE WHEN url IS NULL THEN 'no answer' WHEN status <> 200 THEN 'status ' || status END AS error
 FROM ({FACE_EVENT_DECODE_SQL}) LEFT JOIN media_responses ON event_link = url WHERE event_link IS NOT NULL
 """
+
+FACE_VISITS_SQL = f"""
+WITH seen AS (SELECT user_id, event_time AS t FROM ({FACE_EVENT_DECODE_SQL}) WHERE user_id IS NOT NULL),
+marked AS (SELECT *, coalesce(t - lag(t) OVER w >= INTERVAL 30 MINUTE, true) AS begins FROM seen WINDOW w AS (PARTITION BY user_id ORDER BY t)),
+numbered AS (SELECT *, count_if(begins) OVER (PARTITION BY user_id ORDER BY t) AS visit FROM marked)
+SELECT user_id, min(t) AS started, max(t) AS ended, count(*) AS sightings FROM numbered GROUP BY user_id, visit
+"""

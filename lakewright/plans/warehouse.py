@@ -79,6 +79,21 @@ def star_schema_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def fact_transaction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions that the fact loses or counts more than once, with the revenue misstated by each."""
+    return warehouse.fact_mismatches(
+        read_table(spark, data_dir, "raw_transaction"),
+        read_table(spark, data_dir, "raw_customer"),
+        read_table(spark, data_dir, "raw_master_product"),
+    )
+
+
+def sales_monthly_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the star schema and report its sales per month, country and product category."""
+    star_schema_daily_refresh(spark, data_dir)
+    return warehouse.monthly_sales(*map(spark.table, ("fact_transaction", "dim_customer", "dim_city", "dim_product")))
+
+
 def customer_averages(raw_transaction: DataFrame) -> DataFrame:
     """Rows and mean quantity, price and rating per non-NULL customer."""
     txn = raw_transaction.filter(F.col("Customer_ID").isNotNull())
@@ -202,6 +217,41 @@ JOIN raw_customer c ON s.Customer_ID = c.Customer_ID
 JOIN raw_master_product p ON s.Product_Id = p.Product_Id
 """
 
+FACT_AUDIT_SQL = """
+WITH survivors AS (
+  SELECT * FROM raw_transaction QUALIFY row_number() OVER (
+    PARTITION BY Transaction_ID
+    ORDER BY Customer_ID NULLS FIRST, Product_Id NULLS FIRST, Date NULLS FIRST, Time NULLS FIRST,
+             Quantity NULLS FIRST, Price NULLS FIRST) = 1),
+rows AS (
+  SELECT Transaction_ID, Customer_ID, Product_Id,
+         (SELECT count(*) FROM raw_transaction r WHERE r.Transaction_ID = s.Transaction_ID) AS raw_rows,
+         (SELECT count(*) FROM raw_customer c WHERE c.Customer_ID = s.Customer_ID) AS customer_rows,
+         (SELECT count(*) FROM raw_master_product p WHERE p.Product_Id = s.Product_Id) AS product_rows, Price
+  FROM survivors s)
+SELECT * EXCLUDE (Price), customer_rows * product_rows AS fact_rows,
+       CAST(Price * (customer_rows * product_rows - 1) AS DECIMAL(28,2)) AS misstated
+FROM rows WHERE customer_rows * product_rows <> 1
+"""
+
+MONTHLY_SALES_SQL = f"""
+WITH fact AS (SELECT DISTINCT Transaction_ID, Customer_ID, Product_Id, Date, Quantity, Price FROM ({FACT_TRANSACTION_SQL})),
+customer AS (
+  SELECT Customer_ID, City_ID FROM raw_customer QUALIFY row_number() OVER (
+    PARTITION BY Customer_ID
+    ORDER BY Name NULLS FIRST, Email NULLS FIRST, Phone NULLS FIRST, Address NULLS FIRST, City_ID NULLS FIRST) = 1),
+city AS (
+  SELECT CityId, Country FROM raw_master_city QUALIFY row_number() OVER (
+    PARTITION BY CityId ORDER BY City NULLS FIRST, State NULLS FIRST, Country NULLS FIRST) = 1),
+product AS (
+  SELECT Product_Id, Product_Category FROM raw_master_product QUALIFY row_number() OVER (
+    PARTITION BY Product_Id ORDER BY Product_Name NULLS FIRST, Product_Category NULLS FIRST) = 1)
+SELECT CAST(date_trunc('month', Date) AS DATE) AS month, Country AS country, Product_Category AS category,
+       count(*) AS transactions, sum(Quantity) AS units, sum(Price) AS revenue
+FROM fact JOIN customer USING (Customer_ID) JOIN product USING (Product_Id) LEFT JOIN city ON City_ID = CityId
+GROUP BY ALL
+"""
+
 STAR_SCHEMA_COUNTS_SQL = f"""
 SELECT 'dim_customer' AS table_name, count(*) AS row_count FROM raw_customer
 UNION ALL SELECT 'dim_city', count(*) FROM raw_master_city
