@@ -1,4 +1,4 @@
-"""General relational building blocks: projections, joins, counts, sorts and pages."""
+"""Values mapped to others, distinct counts and pages of rows."""
 
 from __future__ import annotations
 
@@ -8,21 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep the named columns."""
-    return df.select(*columns)
-
-
-def derive_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    """Add or replace columns in one projection."""
-    return df.withColumns(dict(exprs))
-
-
-def rename_drop(df: DataFrame, renames: Mapping[str, str], drops: Sequence[str] = ()) -> DataFrame:
-    """Rename columns, then drop the listed ones."""
-    return df.withColumnsRenamed(dict(renames)).drop(*drops)
-
-
 def case_when(col: Column, cases: Mapping[object, object], default: object) -> Column:
     """Map exact values of ``col`` to results; anything else, NULL included, gets ``default``."""
     expr = None
@@ -32,64 +17,11 @@ def case_when(col: Column, cases: Mapping[object, object], default: object) -> C
     return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
 
 
-def struct_pack(df: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
-    """Pack ``columns`` into one struct column ``name``."""
-    return df.select(F.struct(*columns).alias(name))
-
-
-def struct_expand(df: DataFrame, name: str) -> DataFrame:
-    """Lift the fields of struct column ``name`` to top-level columns."""
-    return df.select(f"{name}.*")
-
-
-def change_partitions(df: DataFrame, n: int, shrink_only: bool = False) -> DataFrame:
-    """Change the partition count, keeping every row; ``shrink_only`` avoids a shuffle."""
-    return df.coalesce(n) if shrink_only else df.repartition(n)
-
-
-def inner_join(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Inner equi-join on same-named key columns."""
-    return left.join(right, key, "inner")
-
-
-def row_count(df: DataFrame, name: str = "rows") -> DataFrame:
-    """One row with the number of rows."""
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
-def global_sum(df: DataFrame, col: str, name: str = "total") -> DataFrame:
-    """One row with the sum of ``col``."""
-    return df.agg(F.sum(col).alias(name))
-
-
 def distinct_count(df: DataFrame, col: str, name: str = "distinct_values") -> DataFrame:
     """Number of distinct values of ``col``, NULL counting as one value when present."""
     return df.select(col).distinct().agg(F.count(F.lit(1)).alias(name))
 
 
-def grouped_average(df: DataFrame, key: str, columns: Mapping[str, str]) -> DataFrame:
-    """Mean of each column per key; ``columns`` maps output name to input column.
-
-    Means are computed as an exact sum over a count, converted to double at the
-    end, so decimal inputs lose no precision on the way.
-    """
-    aggs = [
-        (F.sum(F.col(src)).cast("double") / F.count(F.col(src))).alias(out)
-        for out, src in columns.items()
-    ]
-    return df.groupBy(key).agg(*aggs)
-
-
-def sort_rows(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Sort ascending by ``keys``."""
-    return df.orderBy(*keys)
-
-
-def latest_rows(df: DataFrame, newest_first: Sequence[Column], k: int = 1) -> DataFrame:
-    """The ``k`` newest rows; Spark keeps only ``k`` rows per task before merging."""
-    return df.orderBy(*newest_first).limit(k)
-
-
 def page_rows(df: DataFrame, order_by: Sequence[Column], limit: int, offset: int = 0,
               position: str = "row_number") -> DataFrame:
     """Rows ``offset + 1 .. offset + limit`` of a total order, with their 1-based position.

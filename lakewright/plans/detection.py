@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,9 +142,9 @@ def resize_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return images.resize_images(decoded_images(spark, data_dir), 64, 64, keep_aspect=True, pad=True)
 
 
-def batch_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the stand-in detector over every decoded upload, one model load per worker."""
-    return images.batch_inference(decoded_images(spark, data_dir), images.load_grid_model, "grid-brightness")
+def batch_inference(spark: SparkSession, data_dir: str, load_model: Callable[[], object], model_key: str) -> DataFrame:
+    """Run a detector over every decoded upload, one model load per worker."""
+    return images.batch_inference(decoded_images(spark, data_dir), load_model, model_key)
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.functions.time import utc_date
+from lakewright.functions.time import date_keys, utc_date
 from lakewright.operators import detection, images, stats, tasks
 from lakewright.plans import detection as det
 from lakewright.sources.blobs import dated_blob_sink, read_blob_store
@@ -25,7 +27,7 @@ def store_uploads(spark: SparkSession, admitted: DataFrame) -> str:
     store = run_folder(spark, "stores/uploads")
     accepted = admitted.filter("accepted").select(
         F.col("upload_path").alias("path"), "content", "image_id",
-        F.date_format(utc_date(F.col("received_at")), "yyyy-MM-dd").alias("day"),
+        date_keys(F.col("received_at"))[0].alias("day"),
     )
     dated_blob_sink(accepted, store)
     return store
@@ -123,8 +125,10 @@ def detection_task_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return tasks.task_state(spark.read.parquet(task_writes(spark, data_dir)))
 
 
-def detection_service_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Admit, store, decode, detect (stand-in model), suppress, label and publish task results.
+def detection_service_end_to_end(
+    spark: SparkSession, data_dir: str, load_model: Callable[[], object], model_key: str
+) -> DataFrame:
+    """Admit, store, decode, detect, suppress, label and publish task results.
 
     Results and the annotations to draw on each analysed image (rectangles,
     captions and anchors, with the drawing's path) are written side by side;
@@ -134,7 +138,7 @@ def detection_service_end_to_end(spark: SparkSession, data_dir: str) -> DataFram
     store_uploads(spark, admitted)
     process = admitted.filter(F.col("accepted") & (F.col("endpoint") == "process"))
     decoded = images.decode_images(process.select("image_id", "content"))
-    found = images.batch_inference(decoded, images.load_grid_model, "grid-brightness")
+    found = images.batch_inference(decoded, load_model, model_key)
     kept = detection.suppress_overlaps(found, det.IOU_LIMIT, det.SCORE_FLOOR, det.MAX_BOXES)
     sizes = decoded.filter("ok").select("image_id", "height", "width")
     labelled = detection.label_lookup(detection.boxes_to_pixels(kept, sizes), det.categories(spark, data_dir))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,16 +16,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def inline_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A small table from literal rows, for parameters and lookups rather than data."""
-    return spark.createDataFrame(rows, schema)
-
-
-def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet file or folder; filters and projections reach the scan."""
-    return spark.read.parquet(path)
-
-
 def parquet_append(df: DataFrame, path: str) -> None:
     """Append ``df`` to the Parquet folder at ``path``; a second call adds the rows again."""
     df.write.mode("append").parquet(path)
@@ -80,11 +68,6 @@ def read_day_range(spark: SparkSession, path: str, day_col: str, start=None, end
     return df
 
 
-def select_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Keep the named columns, in the given order."""
-    return df.select(*columns)
-
-
 def append_table(df: DataFrame, name: str, location: str) -> None:
     """Append ``df`` to catalog table ``name``, creating it at ``location`` on first use.
 

@@ -191,11 +191,16 @@ def test_crops_match_numpy_slices(spark, sf001):
         assert c.pixels == np.ascontiguousarray(want).tobytes()
 
 
-def test_inference_loads_model_per_worker(spark, sf001):
-    out = D.batch_inference(spark, sf001)
-    n_ok = D.decode_images(spark, sf001).filter("ok").count()
-    assert out.count() == 9 * n_ok
-    assert out.filter((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+def test_inference_gives_a_row_for_each_detection(spark, sf001):
+    class Halves:  # made-up detector: the upper half of the image, then the lower, then one box too many
+        def predict(self, image):
+            boxes = [(0.0, 0.0, 0.5, 1.0), (0.5, 0.0, 1.0, 1.0), (0.0, 0.0, 0.0, 0.0)]
+            return boxes, [1, image.shape[0], 3], [0.9, 0.8, 0.7], 2
+
+    sizes = {r.image_id: r.height for r in D.image_sizes(spark, sf001).collect()}
+    found = D.batch_inference(spark, sf001, Halves, "halves").select("image_id", "idx", "ymin", "score", "class_id").collect()
+    expected = [(i, *rest) for i, height in sizes.items() for rest in ((0, 0.0, 0.9, 1), (1, 0.5, 0.8, height))]
+    assert sorted(map(tuple, found)) == sorted(expected)
 
 
 def test_resize_properties(spark):

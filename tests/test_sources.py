@@ -45,6 +45,26 @@ def test_paged_api_reads_every_page(spark):
     assert [(r.request_offset, r.msg) for r in failed.collect()] == [(10, "busy")]
 
 
+def test_paged_api_has_a_task_per_page_and_keeps_failed_calls(spark):
+    from lakewright.sources.api import paged_api_scan
+
+    def fetch(offset, limit):  # a made-up API of 7 items that can't be reached for its second page
+        if offset == 3:
+            raise TimeoutError("no answer")
+        return json.dumps({"data": {"total": 7}})
+
+    pages = paged_api_scan(spark, fetch, 3, "data struct<total bigint>")
+    assert pages.select(F.spark_partition_id()).distinct().count() == 3
+    assert {r.request_offset: r.fetch_error for r in pages.collect()} == {0: None, 3: "no answer", 6: None}
+
+    def refuse(offset, limit):
+        raise PermissionError("wrong key")
+
+    assert [r.fetch_error for r in paged_api_scan(spark, refuse, 3, "code int").collect()] == ["wrong key"]
+    empty = paged_api_scan(spark, lambda offset, limit: '{"data": {"total": 0}}', 3, "data struct<total bigint>")
+    assert empty.count() == 1
+
+
 def test_csv_partitioned_write_has_headers(spark, tmp_path):
     from lakewright.sources.text import csv_partitioned_write
 
@@ -72,23 +92,10 @@ def test_day_partitioned_lake_prunes(spark, tmp_path):
 def test_relational_helpers(spark):
     from lakewright.operators import relational as R
 
-    df = spark.createDataFrame([(1, 180.0, "Oruma"), (1, 170.0, None), (None, 2.54, "x")], "k int, height double, country string")
+    df = spark.createDataFrame([(1, "Oruma"), (1, None), (None, "x")], "k int, country string")
     assert R.distinct_count(df, "k").collect()[0][0] == 2
-    assert R.row_count(df).collect()[0][0] == 3
-    assert R.global_sum(spark.range(1, 100), "id").collect()[0][0] == 4950
-    out = R.derive_columns(df, {"height": F.col("height") / 2.54, "one": F.lit(1)})
-    assert out.filter("k is null").collect()[0].height == pytest.approx(1.0)
     regions = df.select(R.case_when(F.col("country"), {"Oruma": "South"}, "Unknown").alias("r")).collect()
     assert [r.r for r in regions] == ["South", "Unknown", "Unknown"]
-    packed = R.struct_expand(R.struct_pack(df, ["k", "country"], "s"), "s")
-    assert packed.columns == ["k", "country"]
-    renamed = R.rename_drop(df, {"k": "key"}, ["height"])
-    assert renamed.columns == ["key", "country"]
-    avg = R.grouped_average(df.filter("k is not null"), "k", {"avg_h": "height"}).collect()[0]
-    assert avg.avg_h == pytest.approx(175.0)
-    assert R.change_partitions(df, 3).rdd.getNumPartitions() == 3
-    assert R.inner_join(df, spark.createDataFrame([(1,)], "k int"), "k").count() == 2
-    assert [r.k for r in R.latest_rows(df, [F.col("height").desc()], 1).collect()] == [1]
 
 
 def test_route_chunks_and_capture(spark):
