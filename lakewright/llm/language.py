@@ -23,7 +23,7 @@ from lakewright.llm.batches import text_slices, texts_of
 
 ORDER = 5
 DISCOUNT = 0.75
-#: Labelled texts per language that the models learn from, and as many to calibrate on.
+#: By default, labelled texts per language that the models learn from, and as many to calibrate on.
 SAMPLE = 150
 #: High, so that ordinary prose on other matters than the labelled texts is kept.
 LENIENCY = 0.75
@@ -141,18 +141,30 @@ class Scorer:
         return sums[:, :-1] / np.maximum(size, 1)[:, None], size
 
 
-def learn(labelled: DataFrame, text: str, label: str) -> tuple[CharModels, float] | None:
-    """Character models and the rejection limit in bits per character, from at most ``2 * SAMPLE`` texts a language.
+def drawn_texts(labelled: DataFrame, text: str, label: str, most: int) -> DataFrame:
+    """``language, text, rank`` of at most ``most`` texts per language, chosen by their hashes.
+
+    The hashes alone settle which texts are drawn, so no task receives more texts than that, whatever the input's size.
+    """
+    rows = labelled.select(labelled[text].alias("text"), labelled[label].cast("string").alias("language")).dropna()
+    hashed = rows.withColumn("draw", F.xxhash64("text"))
+    by_hash = Window.partitionBy("language").orderBy("draw")
+    first = hashed.select("language", "draw").distinct().withColumn("rank", F.row_number().over(by_hash))
+    last = first.where(F.col("rank") <= most).groupBy("language").agg(F.max("draw").alias("last"))
+    order = Window.partitionBy("language").orderBy("draw", "text")
+    near = hashed.join(last, "language").where("draw <= last")
+    return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select("language", "text", "rank")
+
+
+def learn(labelled: DataFrame, text: str, label: str, sample: int = SAMPLE) -> tuple[CharModels, float] | None:
+    """Character models and the rejection limit in bits per character, from at most ``2 * sample`` texts a language.
 
     Half of them teach the models.  The limit lies ``LENIENCY`` of the way from the other half's mean cross-entropy
     to that of words of the same lengths made of random letters.
     """
-    rows = labelled.select(labelled[text].alias("text"), labelled[label].cast("string").alias("language")).dropna()
-    order = Window.partitionBy("language").orderBy(F.xxhash64("text"), "text")
     spelt = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))
     words = (
-        rows.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= 2 * SAMPLE)
+        drawn_texts(labelled, text, label, 2 * sample)
         .select("language", (F.col("rank") % 2).alias("held"), F.explode(spelt).alias("word"))
         .groupBy("language", "held", "word")
         .agg(F.count("*").alias("n"))
@@ -175,17 +187,23 @@ def learn(labelled: DataFrame, text: str, label: str) -> tuple[CharModels, float
 
 
 def identify(
-    docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "lang", keep: tuple[str, ...] = ("doc_id",)
+    docs: DataFrame,
+    labelled: DataFrame,
+    text: str = "text",
+    label: str = "lang",
+    keep: tuple[str, ...] = ("doc_id",),
+    sample: int = SAMPLE,
 ) -> DataFrame:
     """Predict the language of every text: the ``keep`` columns, ``lang_pred, score, bits, rejected``.
 
-    ``labelled`` holds the texts and labels to learn from; rows without either are ignored.  ``score`` is the share of
+    ``labelled`` holds the texts and labels to learn from; rows without either are ignored, and at most ``2 * sample``
+    texts of each language are used.  ``score`` is the share of
     the predicted language among all when each weighs 2 to the power of -10 bits per character.  A null text and one
     without letters is ``und`` with a score of 0 and rejected; other texts always get a language, and are rejected if
     no model explains them better than the calibrated limit.  Without labelled rows every text is ``und``.  Each input
     row gives one row.  Kept columns named like a result are left out.
     """
-    found = learn(labelled, text, label)
+    found = learn(labelled, text, label, sample)
     shared = docs.sparkSession.sparkContext.broadcast(found)
     kept = [c for c in keep if c not in ("lang_pred", "score", "bits", "rejected")]
 
