@@ -1,10 +1,10 @@
 """Score texts with a Brown class model: word classes predict each other, and each class its words.
 
-Words are counted over all training texts.  Exchange clustering assigns them to
-classes: a unit of vocabulary moves to the class under which neighbouring classes
-predict each other best, until none gains by moving.  The most frequent words are
-units of their own; all others form units by their endings, so every word, seen or
-not, has a class.
+Words are counted over all training texts.  Exchange clustering first assigns units of
+vocabulary to classes: the most frequent words, and all others by their endings.  These
+classes tell what stands before a word.  Every training word, however rare, then moves
+to the class that such surroundings predict best, in rounds over a table of all words.
+Words unseen in training take the class of their ending.
 """
 
 from __future__ import annotations
@@ -30,6 +30,10 @@ HELD_WORDS = 100_000
 #: Distinct words that a task counts before it hands its counts on.
 COUNTED_WORDS = 500_000
 ROUNDS = 10
+#: Rounds in which all words choose; half of them move at a time, so that groups don't swap places.
+WORD_ROUNDS = 4
+#: Stands for the end of a text among words, which are never empty.
+END = b""
 
 
 def words_of(text: str) -> list[bytes]:
@@ -143,6 +147,113 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES) -> np.ndarray:
     return own
 
 
+def words_with_contexts(texts: DataFrame, words: list[bytes], class_of: np.ndarray) -> DataFrame:
+    """``word, class, before array<int>, n array<long>``: each word's first class, and how often which class precedes it.
+
+    ``class_of`` has the class of each of ``words``, of each ending, and of the end of a text.  Tasks count the listed
+    words themselves and hand on the others as they come.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, end = Numbered(words, len(words)), len(class_of) - 1
+        listed, ends = np.zeros(len(words) * CLASSES, np.int64), np.zeros(CLASSES, np.int64)
+
+        def rows(word: pa.Array, own: np.ndarray, before: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            columns = [word, pa.array(own.astype(np.int32)), pa.array(before.astype(np.int32)), pa.array(n)]
+            return pa.RecordBatch.from_arrays(columns, ["word", "class", "before", "n"])
+
+        for batch in text_slices(batches, 0):
+            split = [words_of(t) for t in texts_of(batch, 0)]
+            tokens = number(split, end)
+            before = class_of[np.append(end, tokens[:-1])]
+            held = tokens < len(words)
+            np.add.at(listed, tokens[held] * CLASSES + before[held], 1)
+            ends += np.bincount(before[tokens == end], minlength=CLASSES)
+            rare = np.flatnonzero(~held & (tokens < end))
+            flat = [w for t in split for w in (*t, END)]
+            yield rows(pa.array([flat[i] for i in rare.tolist()], pa.binary()), class_of[tokens[rare]], before[rare], np.ones(len(rare), np.int64))
+        found = np.flatnonzero(listed)
+        yield rows(pa.array(words, pa.binary()).take(pa.array(found // CLASSES)), class_of[found // CLASSES], found % CLASSES, listed[found])
+        found = np.flatnonzero(ends)
+        yield rows(pa.array([END] * len(found), pa.binary()), np.full(len(found), CLASSES - 1), found, ends[found])
+
+    counted = texts.mapInArrow(count, "word binary, class int, before int, n long").repartition("word")
+    pairs = counted.groupBy("word", "before").agg(F.min("class").alias("class"), F.sum("n").alias("n"))
+    lists = [F.min("class").alias("class"), F.array_sort(F.collect_list(F.struct("before", "n"))).alias("near")]
+    return pairs.groupBy("word").agg(*lists).select("word", "class", "near.before", "near.n")
+
+
+def _table_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each word in the batch, and a row for each with its counts by the class before."""
+    own, before, n = (batch.column(name) for name in ("class", "before", "n"))
+    near = np.zeros((len(batch), CLASSES))
+    near[np.repeat(np.arange(len(batch)), np.diff(before.offsets.to_numpy())), before.flatten().to_numpy()] = n.flatten().to_numpy()
+    return own.to_numpy(), near
+
+
+def transitions(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How often each class follows each other, and how many different words each class has."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((CLASSES + 1) * CLASSES)
+        for batch in batches:
+            own, near = _table_of(batch)
+            members = np.eye(CLASSES)[own]
+            sums += np.concatenate([(near.T @ members).ravel(), members.sum(axis=0)])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums.astype(np.int64))], ["pair", "n"])
+
+    # One row for each pair of classes, whatever the number of words.
+    summed = words.select("class", "before", "n").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros((CLASSES + 1) * CLASSES)
+    table[summed["pair"].to_numpy()] = summed["n"].to_numpy()
+    return table[:-CLASSES].reshape(CLASSES, CLASSES), table[-CLASSES:]
+
+
+def best_classes(own: np.ndarray, near: np.ndarray, follows: np.ndarray) -> np.ndarray:
+    """The class of each word under which what precedes it is most likely, judged without the word's own counts."""
+
+    def weigh(x: np.ndarray) -> np.ndarray:
+        return np.log(x + 0.1)
+
+    total, sizes = near.sum(axis=1), follows.sum(axis=0)
+    gain = near @ weigh(follows) - total[:, None] * weigh(sizes)
+    at_home = (near * weigh(follows.T[own] - near)).sum(axis=1) - total * weigh(sizes[own] - total)
+    gain[np.arange(len(own)), own] = at_home
+    # The end of a text keeps the last class to itself.
+    return np.where(own == CLASSES - 1, own, gain[:, :-1].argmax(axis=1))
+
+
+def cluster_words(words: DataFrame) -> DataFrame:
+    """Let all ``words`` choose their class, half of them in each of ``WORD_ROUNDS`` rounds."""
+    for turn in range(WORD_ROUNDS):
+        follows, _ = transitions(words)
+
+        def move(batches: Iterator[pa.RecordBatch], turn: int = turn, follows: np.ndarray = follows) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if len(batch):
+                    own, near = _table_of(batch)
+                    moves = np.array([zlib.crc32(w) % 2 == turn % 2 for w in batch.column("word").to_pylist()])
+                    chosen = np.where(moves, best_classes(own, near, follows), own)
+                    yield batch.set_column(1, "class", pa.array(chosen, pa.int32()))
+
+        words = stored(words.mapInArrow(move, words.schema), "classes")
+    return words
+
+
+def learn_classes(texts: DataFrame) -> tuple[list[bytes], np.ndarray, np.ndarray, DataFrame]:
+    """Cluster the words of ``texts`` (one column).
+
+    Returns the most frequent words and their counts, the class that each of these, each ending and the end of a text
+    has as a context, and a table of all words with their own class, ``before`` and ``n``.
+    """
+    held = word_counts(texts).orderBy(F.desc("n"), "word").limit(HELD_WORDS).toArrow()
+    words = list(map(bytes, held["word"].to_pylist()))
+    own = exchange(neighbours(texts, words[:WORD_UNITS]))
+    endings = np.array([WORD_UNITS + ending(w) for w in words[WORD_UNITS:]], np.int64)
+    context = own[np.concatenate([np.arange(len(words[:WORD_UNITS])), endings, np.arange(WORD_UNITS, len(own))])]
+    return words, held["n"].to_numpy(), context, cluster_words(stored(words_with_contexts(texts, words, context), "contexts"))
+
+
 def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every text of ``docs`` with a model of the texts of ``training``.
 
@@ -152,58 +263,46 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     empty.  Without training texts all tokens are unknown.
     """
     learnt = training.select(training[text].alias("text"))
-    counts = stored(word_counts(learnt), "words")
-    held = counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toArrow()
-    words, held_counts = list(map(bytes, held["word"].to_pylist())), held["n"].to_numpy()
-    pairs = neighbours(learnt, words[:WORD_UNITS])
-    own = exchange(pairs)
-
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    ends = int(pairs[:, -1].sum())
-    train_tokens, distinct = total + ends, distinct + (ends > 0)
-    # Tokens and distinct tokens of each unit, and from them of each class.
-    sizes = np.zeros((WORD_UNITS + ENDING_UNITS + 1, 2))
-    sizes[: len(words[:WORD_UNITS])] = np.column_stack([held_counts[:WORD_UNITS], np.ones(len(words[:WORD_UNITS]))])
-    of_ending = F.pmod(F.crc32(F.expr("substring(word, -2)")), F.lit(ENDING_UNITS)).alias("unit")
-    for unit, n, kinds in counts.groupBy(of_ending).agg(F.sum("n"), F.count("*")).collect():
-        sizes[WORD_UNITS + unit] = n, kinds
-    for word, n in zip(words[:WORD_UNITS], held_counts):
-        sizes[WORD_UNITS + ending(word)] -= n, 1
-    sizes[-1] = ends, ends > 0
-    members = np.eye(CLASSES)[own]
-    follows = members.T @ pairs @ members
+    words, held_counts, context, kinds = learn_classes(learnt)
+    follows, distinct_of = transitions(kinds)
+    train_tokens, distinct, ends = int(follows.sum()), int(distinct_of.sum()), int(follows[:, -1].sum())
     log_follows = np.log10((follows + 0.1) / (follows.sum(axis=1, keepdims=True) + 0.1 * CLASSES))
-    log_sizes = np.log10((members.T @ sizes).sum(axis=1) + 1)
-
-    # Numbers of tokens: held words, then endings, then the end; with the class and the log10 count plus one of each.
-    ending_units = np.array([WORD_UNITS + ending(w) for w in words[WORD_UNITS:]], np.int64)
-    unit_of = np.concatenate([np.arange(len(words[:WORD_UNITS])), ending_units, np.arange(WORD_UNITS, len(own))])
-    class_of = own[unit_of]
+    # What a step to each class costs, the choice among the words of that class included.
+    steps_to = log_follows - np.log10(follows.sum(axis=0) + distinct_of + 1)
+
+    kinds = kinds.select("word", "class", F.aggregate("n", F.lit(0).cast("long"), lambda a, n: a + n).alias("n"))
+    listed = docs.sparkSession.createDataFrame(pa.table({"word": pa.array(words, pa.binary()), "place": pa.array(range(len(words)), pa.int32())}))
+    chosen = kinds.join(listed, "word").select("place", "class").toArrow()
+    class_of = context.copy()
+    class_of[chosen["place"].to_numpy()] = chosen["class"].to_numpy()
     log_counts = np.log10(np.concatenate([held_counts, np.zeros(ENDING_UNITS), [ends]]) + 1)
-    shared = docs.sparkSession.sparkContext.broadcast((words, class_of, log_counts, log_follows, log_sizes))
+    shared = docs.sparkSession.sparkContext.broadcast((words, context, class_of, log_counts, steps_to))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, class_of, log_counts, log_follows, log_sizes = shared.value
+        words, context, class_of, log_counts, steps_to = shared.value
         number, end, row = Numbered(words, len(words)), len(class_of) - 1, TaskContext.get().partitionId() << 33
         for batch in text_slices(batches):
             texts = [words_of(t) for t in texts_of(batch)]
             tokens = number(texts, end)
             lengths = np.array([len(t) + 1 for t in texts])
             starts = np.append(0, np.cumsum(lengths)[:-1])
-            classes = class_of[tokens]
-            steps = log_follows[np.append(class_of[end], classes[:-1]), classes] - log_sizes[classes]
+            before = context[np.append(end, tokens[:-1])]
+            steps = steps_to[before, class_of[tokens]]
             rare = (tokens >= len(words)) & (tokens < end)
             flat = [w for t in texts for w in (*t, b"")]
             bounds = np.append(0, np.cumsum(np.add.reduceat(rare.astype(np.int64), starts)))
+            at = np.flatnonzero(rare)
+            seen = pa.StructArray.from_arrays(
+                [pa.array([flat[i] for i in at.tolist()], pa.binary()), pa.array(before[at].astype(np.int32)), pa.array(steps[at])],
+                ["word", "before", "step"],
+            )
             columns = [
                 pa.array(row + np.arange(len(batch))),
                 batch.column(0),
                 pa.array(lengths),
                 pa.array(np.add.reduceat(log_counts[tokens], starts)),
                 pa.array(np.add.reduceat(steps, starts)),
-                pa.ListArray.from_arrays(
-                    bounds.astype(np.int32), pa.array([flat[i] for i in np.flatnonzero(rare).tolist()], pa.binary())
-                ),
+                pa.ListArray.from_arrays(bounds.astype(np.int32), seen),
             ]
             row += len(batch)
             yield pa.RecordBatch.from_arrays(columns, ["row", "key", "n_tokens", "counted", "steps", "rare"])
@@ -211,12 +310,17 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     key_type = docs.schema[key].dataType.simpleString()
     scored = stored(
         docs.select(docs[key].alias("key"), docs[text].alias("text")).mapInArrow(
-            score, f"row long, key {key_type}, n_tokens long, counted double, steps double, rare array<binary>"
+            score, f"row long, key {key_type}, n_tokens long, counted double, steps double, "
+            "rare array<struct<word:binary,before:int,step:double>>"
         ),
         "scored",
     )
-    rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
-    rare = rare.groupBy("row").agg(F.count("*").alias("seen"), F.sum(F.log10(F.col("n") + 1)).alias("logs"))
+    # Rare words that training has seen step to their own class instead of that of their ending.
+    table = F.split(F.lit(",".join(map(str, steps_to.ravel().tolist()))), ",").cast("array<double>")
+    gained = table[F.col("before") * CLASSES + F.col("class")] - F.col("step")
+    rare = scored.select("row", F.inline("rare")).join(kinds, "word").groupBy("row").agg(
+        F.count("*").alias("seen"), F.sum(F.log10(F.col("n") + 1)).alias("logs"), F.sum(gained).alias("gained")
+    )
     counted = F.col("counted") + F.coalesce("logs", F.lit(0.0))
     known = F.col("n_tokens") - F.size("rare") + F.coalesce("seen", F.lit(0)) - (0 if ends else 1)
     return scored.join(rare, "row", "left").select(
@@ -225,5 +329,5 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
         known.alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (counted - F.col("n_tokens") * math.log10(train_tokens + distinct + 1)).alias("base_score"),
-        (counted + F.col("steps")).alias("score"),
+        (counted + F.col("steps") + F.coalesce("gained", F.lit(0.0))).alias("score"),
     )

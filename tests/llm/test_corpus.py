@@ -223,6 +223,37 @@ def test_class_model_counts_and_beats_word_counts(spark, sf001):
     assert class_model.score_texts(documents(spark), documents(spark, [])).count() == len(ODD)
 
 
+def test_class_model_equals_brute_force(spark, sf001, monkeypatch):
+    """With room for few listed words, so that most are joined; some words occur in no training text."""
+    monkeypatch.setattr(class_model, "HELD_WORDS", 700)
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    training = docs.where("doc_id % 7 <> 2")
+    words, _, context, kinds = class_model.learn_classes(training.select("text"))
+    class_of, listed = {bytes(r.word): r["class"] for r in kinds.collect()}, {w: i for i, w in enumerate(words)}
+    texts = {r.doc_id: [*class_model.words_of(r.text or ""), b""] for r in docs.collect()}
+
+    def as_context(word):
+        return context[-1 if not word else listed.get(word, len(words) + class_model.ending(word))]
+
+    counts, follows = Counter(), Counter()
+    for i, ws in texts.items():
+        if i % 7 != 2:
+            counts.update(ws)
+            follows.update((as_context(a), class_of[b]) for a, b in zip([b"", *ws], ws))
+    after, sizes = Counter(), Counter(class_of[w] for w in counts)
+    for (a, b), n in follows.items():
+        after[a] += n
+        sizes[b] += n
+    assert len({class_of[w] for w in counts if w not in listed}) > 20
+    for r in class_model.score_texts(docs, training).where("doc_id < 300").collect():
+        score, before = 0.0, b""
+        for word in texts[r.doc_id]:
+            a, b = as_context(before), class_of.get(word, as_context(word))
+            score += math.log10((follows[a, b] + 0.1) / (after[a] + 0.1 * class_model.CLASSES) * (counts[word] + 1) / (sizes[b] + 1))
+            before = word
+        assert r.score == pytest.approx(score)
+
+
 def test_languages_are_told_apart(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
     found = language.identify(docs.where("doc_id % 3 = 1"), docs.where("doc_id % 3 <> 1"), keep=("doc_id", "lang"))
