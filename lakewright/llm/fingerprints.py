@@ -1,10 +1,11 @@
 """Fingerprint texts by consistent weighted sampling, with SQL functions only.
 
-A word's weight is its count in the text.  Gamma-distributed numbers that depend on
-the word alone turn its weight into a rank, and each slot of the fingerprint keeps the
-word of lowest rank among those that hash to it.  Two texts keep the same word at the
-same weight level in a slot with the probability of their generalised Jaccard
-similarity there, so the share of equal slots estimates it.
+A word's weight is its count in the text, taken as so many terms of weight one: its first
+occurrence, its second and so on.  Two texts have as many terms in common as the smaller of
+each word's weights, so the terms' similarity is the generalised Jaccard similarity.
+Gamma-distributed numbers that depend on the term alone give its rank, and each slot of the
+fingerprint keeps the term of lowest rank among those that hash to it.  The share of equal
+slots estimates the similarity, with every occurrence drawn once instead of once per slot.
 """
 
 from __future__ import annotations
@@ -19,22 +20,16 @@ SLOT_BITS = 7  # 128 slots
 DRAWS = 1024
 
 
-def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each draw the gamma variable r, the logarithm of the gamma variable c, and the offset b between 0 and 1."""
-    draw = np.random.default_rng(0)
-    return draw.gamma(2, size=DRAWS), np.log(draw.gamma(2, size=DRAWS)), draw.random(DRAWS)
-
-
-def _constant(values: np.ndarray, kind: str) -> Column:
-    """An array constant, passed as one text instead of a column for each value; Spark evaluates it once."""
-    return F.split(F.lit(",".join(map(str, values.tolist()))), ",").cast(f"array<{kind}>")
-
+def _ranks() -> Column:
+    """The rank that each draw gives a term of weight one: ln(c) - r * (1 - b), with gamma variables r and c.
 
-def _packed_rank(rank: np.ndarray | Column) -> np.ndarray | Column:
-    """A rank between -128 and 128 as a whole number below 2**40, with 16 bits of room for the sample."""
-    return ((rank + 128) * 2.0**32).astype(np.int64) << 16 if isinstance(rank, np.ndarray) else F.shiftleft(
-        ((rank + 128) * F.lit(2.0**32)).cast("long"), 16
-    )
+    Ranks lie between -128 and 128.  They are whole numbers below 2**40 here, with 16 bits of room for the sample, in an
+    array constant that is passed as one text, so that Spark evaluates it once.
+    """
+    draw = np.random.default_rng(0)
+    r, c, b = draw.gamma(2, size=DRAWS), draw.gamma(2, size=DRAWS), draw.random(DRAWS)
+    ranks = ((np.log(c) - r * (1 - b) + 128) * 2.0**32).astype(np.int64) << 16
+    return F.split(F.lit(",".join(map(str, ranks.tolist()))), ",").cast("array<bigint>")
 
 
 def _new_at(values: Column, part: int = 0) -> Column:
@@ -49,31 +44,26 @@ def _new_at(values: Column, part: int = 0) -> Column:
 
 
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Add ``name array<long>``, the samples kept of ``text``: the slot times 2**16 plus a hash of word and level."""
-    r, c, b = _draws()
-    once = _constant(_packed_rank(c + r * (b - 1)), "bigint")
-    r, c, b = (_constant(values, "double") for values in (r, c, b))
-    step, first = f"{name}_step", f"{name}_first"
-
+    """Add ``name array<long>``, the samples kept of ``text``: the slot times 2**16 plus a hash of the term."""
+    ranks, step, first = _ranks(), f"{name}_step", f"{name}_first"
     words = F.array_remove(F.split(text, r"\s+"), "")
     df = df.withColumn(step, F.sort_array(F.transform(words, lambda w: F.xxhash64(w))))
     df = df.withColumn(first, _new_at(F.col(step)))
     ends = F.concat(F.slice(first, 2, F.size(step) + 1), F.array(F.size(step)))
 
-    def ranked(start: Column, end: Column) -> Column:
-        """Slot, rank and sample of a word in one number, so that sorting brings each slot's lowest rank first.
+    def sampled(term: Column) -> Column:
+        """Slot, rank and sample in one number, so that sorting brings each slot's lowest rank first."""
+        slot = F.shiftleft(F.shiftrightunsigned(term, 64 - SLOT_BITS), 56)
+        rank = ranks[term.bitwiseAND(F.lit(DRAWS - 1)).cast("int")]
+        return slot + rank + F.shiftright(term, 10).bitwiseAND(F.lit(65535))
 
-        A weight w lies on the level floor(ln(w) / r + b) and ranks at ln(c) - r * (level - b + 1).  A word that
-        occurs once is on level 0, where its rank is known beforehand.
-        """
+    def terms(start: Column, end: Column) -> Column:
+        """The word at ``start`` itself, then a hash of it and each further occurrence."""
         word = F.col(step)[start]
-        draw = word.bitwiseAND(F.lit(DRAWS - 1)).cast("int")
-        level = F.floor(F.log((end - start).cast("double")) / r[draw] + b[draw])
-        often = _packed_rank(c[draw] + r[draw] * (b[draw] - 1 - level)) + F.shiftrightunsigned(F.xxhash64(word, level), 48)
-        slot = F.shiftleft(F.shiftrightunsigned(word, 64 - SLOT_BITS), 56)
-        return slot + F.when(end - start == 1, once[draw] + F.shiftright(word, 10).bitwiseAND(F.lit(65535))).otherwise(often)
+        again = F.transform(F.sequence(F.lit(1), end - start - 1), lambda n: F.xxhash64(word, n))
+        return F.transform(F.when(end - start == 1, F.array(word)).otherwise(F.concat(F.array(word), again)), sampled)
 
-    counted = F.when(F.size(step) > 0, F.zip_with(first, ends, ranked))
+    counted = F.when(F.size(step) > 0, F.flatten(F.zip_with(first, ends, terms)))
     df = df.withColumn(step, F.coalesce(F.sort_array(counted), F.array().cast("array<long>")))
     sample = F.col(step)
 

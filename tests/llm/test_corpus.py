@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lakewright.llm import (
     class_model,
@@ -254,6 +255,23 @@ def test_class_model_equals_brute_force(spark, sf001, monkeypatch):
         assert r.score == pytest.approx(score)
 
 
+def test_fingerprints_estimate_the_weighted_similarity(spark):
+    """Made-up texts of frequent and rare words; pairs share part of their words, or have half of each count."""
+    draw, rows, expected = np.random.default_rng(5), [], []
+    for i in range(300):
+        a, b = (Counter(f"{i}w{w}" for w in draw.zipf(1.3, 400) if w < 10**6) for _ in range(2))
+        b = Counter({w: n // 2 for w, n in a.items()}) if i % 3 == 0 else b + a if i % 3 == 1 else b
+        a = Counter({w: n // 2 * 2 for w, n in a.items()}) if i % 3 == 0 else a
+        expected.append((a & b).total() / (a | b).total())
+        rows.append((i, " ".join(a.elements()), " ".join(b.elements())))
+    table = spark.createDataFrame(rows, "id long, a string, b string")
+    marked = fingerprints.with_fingerprint(fingerprints.with_fingerprint(table, "a", "x"), "b", "y")
+    found = dict(marked.select("id", fingerprints.likeness(F.col("x"), F.col("y"))).collect())
+    errors = np.array([found[i] - expected[i] for i in range(300)])
+    assert expected[0] == 0.5
+    assert np.abs(errors.reshape(-1, 3).mean(axis=0)).max() < 0.01 and errors.std() < 0.05
+
+
 def test_languages_are_told_apart(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
     found = language.identify(docs.where("doc_id % 3 = 1"), docs.where("doc_id % 3 <> 1"), keep=("doc_id", "lang"))
