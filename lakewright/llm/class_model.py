@@ -31,7 +31,7 @@ HELD_WORDS = 100_000
 COUNTED_WORDS = 500_000
 ROUNDS = 10
 #: Rounds in which all words choose; half of them move at a time, so that groups don't swap places.
-WORD_ROUNDS = 4
+WORD_ROUNDS = 2
 #: Stands for the end of a text among words, which are never empty.
 END = b""
 
