@@ -173,7 +173,9 @@ def element_weights(pages: DataFrame, text: str = "html", sample: int = 500) ->
             pa.schema([("key", pa.string()), ("inside", pa.int64()), ("outside", pa.int64())]),
         )
 
-    labelled = pages.select(pages[text].alias("html")).where(F.col("html").rlike("(?i)<(article|main)[\\s>]")).limit(sample)
+    marked = pages.select(pages[text].alias("html")).where(F.col("html").rlike("(?i)<(article|main)[\\s>]"))
+    # The same pages are drawn in every run.
+    labelled = marked.orderBy(F.xxhash64("html")).limit(sample)
     counted = labelled.mapInArrow(count, "key string, inside long, outside long")
     summed = counted.groupBy("key").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
     return {r.key: math.tanh(math.log((r.inside + 2) / (r.outside + 1)) / 2) for r in summed.collect()}
