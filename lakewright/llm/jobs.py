@@ -31,6 +31,9 @@ PAGE_RULES = [
     ("com", "/de/", "block"),
 ]
 
+#: Bytes that a document takes in its shard besides those of its text.
+RECORD_BYTES = 16
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -129,10 +132,14 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's shard among 40 and its slot there, in shuffled order, with equal row counts."""
+    """Every document's shard among 40 and its slot there, in shuffled order, with equal row counts.
+
+    ``size`` is what a document takes in its shard: its text and ``RECORD_BYTES``.
+    """
     sharded = shuffled_shards.shard_rows(_table(spark, data_dir, "documents"), 40)
+    size = (F.col("size") + RECORD_BYTES).alias("size")
     grown = F.lit(None).cast("int").alias("grown_shard")
-    return sharded.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", grown)
+    return sharded.select("doc_id", size, "text_crc32", F.lit("rows").alias("law"), "shard", "slot", grown)
 
 
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:

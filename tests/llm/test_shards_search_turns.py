@@ -13,7 +13,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from lakewright.llm import ranked_search, shuffled_shards, turn_repair
+from lakewright.llm import jobs, ranked_search, shuffled_shards, turn_repair
 
 # Invented texts: null, empty, blank, repeated, accented, with symbols, very long.
 TEXTS = [None, "", "  ", "one two", "one two", "ONE, two! three", "Été été ete", "漢字 one", "two " * 9000, "x1-x2_x1", "\x7f~one\x00"]
@@ -55,6 +55,13 @@ def test_shards_are_even_gapless_and_reproducible(spark, tmp_path):
         shuffled_shards.shard_rows(docs, 4, keep=["shard"])
 
 
+def test_sharded_documents_count_text_and_record_bytes(spark, tmp_path):
+    documents(spark).write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.sharded_documents(spark, str(tmp_path)).select("doc_id", "size", "text_crc32").collect()
+    texts = [(None if i == 9 else i, (t or "").encode()) for i, t in enumerate(TEXTS)]
+    assert sorted(map(tuple, found), key=str) == sorted(((i, len(t) + 16, zlib.crc32(t)) for i, t in texts), key=str)
+
+
 def plain_ranking(docs, queries, k):
     """Score every document for every query by the formula."""
 
