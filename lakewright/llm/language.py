@@ -206,13 +206,16 @@ def identify(
     found = learn(labelled, text, label, sample)
     shared = docs.sparkSession.sparkContext.broadcast(found)
     kept = [c for c in keep if c not in ("lang_pred", "score", "bits", "rejected")]
+    # A text that is kept travels once.
+    sent = kept if text in kept else [*kept, text]
+    place = sent.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models, limit = shared.value or (None, 0.0)
         scorer = Scorer(models) if models else None
-        for batch in text_slices(batches, 0):
+        for batch in text_slices(batches, place):
             if scorer:
-                bits, size = scorer(texts_of(batch, 0))
+                bits, size = scorer(texts_of(batch, place))
                 best, lowest = bits.argmin(axis=1), bits.min(axis=1)
                 names = np.where(size > 0, np.array(models.languages, object)[best], UNKNOWN)
                 score = np.where(size > 0, 1 / np.exp2(10 * (lowest[:, None] - bits)).sum(axis=1), 0.0)
@@ -220,8 +223,8 @@ def identify(
                 lowest, size = np.zeros(len(batch)), np.zeros(len(batch))
                 names, score = np.full(len(batch), UNKNOWN, object), np.zeros(len(batch))
             result = [pa.array(names, pa.string()), pa.array(score), pa.array(lowest), pa.array((size == 0) | (lowest > limit))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *result], [*kept, "lang_pred", "score", "bits", "rejected"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *result], [*kept, "lang_pred", "score", "bits", "rejected"])
 
     fields = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept]
     result = "lang_pred string, score double, bits double, rejected boolean"
-    return docs.select(docs[text].alias("_text"), *kept).mapInArrow(run, ", ".join([*fields, result]))
+    return docs.select(*sent).mapInArrow(run, ", ".join([*fields, result]))

@@ -283,6 +283,15 @@ def test_languages_are_told_apart(spark, sf001):
     assert {r.lang_pred for r in unlabelled} == {"und"}
 
 
+def test_language_identification_sends_a_kept_text_once(spark, capsys):
+    docs = documents(spark)
+    found = language.identify(docs, docs.withColumn("lang", F.lit("en")), keep=("doc_id", "text"))
+    assert sorted((r.doc_id, r.text) for r in found.collect()) == list(enumerate(ODD))
+    found.explain()
+    sent = re.search(r"MapInArrow run\((.*?)\)", capsys.readouterr().out)[1]
+    assert sent.count("text#") == 1
+
+
 def test_jobs_run_on_odd_rows(spark, data_root):
     folder = os.path.join(data_root, "odd")
     if not os.path.isdir(folder):
