@@ -22,11 +22,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], text: int = 1) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into runs of rows whose column number ``text`` holds about ``SLICE_BYTES``."""
+def text_slices(batches: Iterator[pa.RecordBatch], text: int = 1, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into runs of rows whose column number ``text`` holds about ``most`` bytes."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-        block = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+        block = np.cumsum(sizes, dtype=np.int64) // most
         starts = np.flatnonzero(np.diff(block, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(sizes)]):
             yield batch.slice(start, end - start)

@@ -9,18 +9,19 @@ Words unseen in training take the class of their ending.
 
 from __future__ import annotations
 
+import itertools
 import math
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.llm.batches import stored, text_slices, texts_of
+from lakewright.llm.batches import stored, text_slices
 
 CLASSES = 48
 #: Frequent words that are units of their own, and units for the endings of all others.
@@ -29,6 +30,8 @@ WORD_UNITS, ENDING_UNITS = 512, 256
 HELD_WORDS = 100_000
 #: Distinct words that a task counts before it hands its counts on.
 COUNTED_WORDS = 500_000
+#: Bytes of text whose words a task looks up at once; each time costs a pass over the held words.
+WORD_SLICE_BYTES = 4_000_000
 ROUNDS = 10
 #: Rounds in which all words choose; half of them move at a time, so that groups don't swap places.
 WORD_ROUNDS = 2
@@ -45,44 +48,67 @@ def ending(word: bytes) -> int:
     return zlib.crc32(word[-2:]) % ENDING_UNITS
 
 
-class Numbered(dict):
-    """Numbers for listed words, and from ``first`` on for the endings of others, which it remembers for a while."""
+#: The unit of each ending: of two bytes by their number, then of words of a single byte.
+ENDINGS = np.array([ending(bytes(w)) for w in (*itertools.product(range(256), repeat=2), *zip(range(256)))])
 
-    def __init__(self, words: list[bytes], first: int):
-        super().__init__(zip(words, range(len(words))))
-        self.listed, self.first = len(words), first
 
-    def __missing__(self, word: bytes) -> int:
-        number = self[word] = self.first + ending(word)
-        return number
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all ``texts`` in one array, as ``words_of`` has them, and how many each text has."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words = lists.flatten().cast(pa.binary())
+    # White space around a text leaves an empty string.
+    there = pc.not_equal(pc.binary_length(words), 0)
+    before = np.append(0, np.cumsum(there.to_numpy(zero_copy_only=False)))
+    bounds = lists.offsets.to_numpy()
+    return words.filter(there), np.diff(before[bounds - bounds[0]])
+
+
+def endings_of(words: pa.Array) -> np.ndarray:
+    """``ending`` of each word, none of which is empty."""
+    if not len(words):
+        return np.zeros(0, np.int64)
+    ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1]
+    letters = np.frombuffer(words.buffers()[2], np.uint8).astype(np.int64)
+    return ENDINGS[np.where(np.diff(ends) == 1, 256, letters[ends[1:] - 2]) * 256 + letters[ends[1:] - 1]]
+
 
-    def __call__(self, texts: list[list[bytes]], end: int) -> np.ndarray:
-        """The numbers of all words in one row, with ``end`` after each text."""
-        if len(self) > self.listed + COUNTED_WORDS:
-            kept = dict(list(self.items())[: self.listed])
-            self.clear()
-            self.update(kept)
-        return np.array([n for words in texts for n in (*map(self.__getitem__, words), end)], np.int64)
+class Numbered:
+    """Numbers for listed words, from ``first`` on for the endings of others, and then one for the end of a text."""
+
+    def __init__(self, words: list[bytes], first: int):
+        self.words, self.first = pa.array(words, pa.binary()), first
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """The numbers of all tokens in one row, the tokens of each text, and the words that aren't listed."""
+        words, lengths = split_words(texts)
+        found = pc.index_in(words, value_set=self.words)
+        others = words.filter(found.is_null())
+        numbers = pc.fill_null(found, -1).to_numpy().astype(np.int64)
+        numbers[numbers < 0] = self.first + endings_of(others)
+        tokens, inside = np.full(len(words) + len(texts), self.first + ENDING_UNITS), np.ones(len(words) + len(texts), bool)
+        inside[np.cumsum(lengths + 1) - 1] = False
+        tokens[inside] = numbers
+        return tokens, lengths + 1, others
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """``word binary, n`` over all rows of ``texts`` (one column)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
+        counts, waiting = pa.table({"word": pa.array([], pa.binary()), "n": pa.array([], pa.int64())}), []
 
-        def counted() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"]
-            )
+        def summed() -> pa.Table:
+            return pa.concat_tables([counts, *waiting]).group_by("word", use_threads=False).aggregate([("n", "sum")]).rename_columns(["word", "n"])
 
-        for batch in text_slices(batches, 0):
-            for text in texts_of(batch, 0):
-                counts.update(words_of(text))
+        for batch in text_slices(batches, 0, WORD_SLICE_BYTES):
+            found = split_words(batch.column(0))[0].value_counts()
+            waiting.append(pa.table({"word": found.field("values"), "n": found.field("counts")}))
+            if sum(map(len, waiting)) > COUNTED_WORDS:
+                counts, waiting = summed(), []
             if len(counts) > COUNTED_WORDS:
-                yield counted()
-                counts.clear()
-        yield counted()
+                yield from counts.to_batches()
+                counts = counts.slice(0, 0)
+        yield from summed().to_batches()
 
     return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -93,8 +119,8 @@ def neighbours(texts: DataFrame, words: list[bytes]) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, pairs = Numbered(words, WORD_UNITS), np.zeros(units * units, np.int64)
-        for batch in text_slices(batches, 0):
-            row = number([words_of(t) for t in texts_of(batch, 0)], units - 1)
+        for batch in text_slices(batches, 0, WORD_SLICE_BYTES):
+            row, *_ = number(batch.column(0))
             pairs += np.bincount(np.append(units - 1, row[:-1]) * units + row, minlength=units * units)
         found = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(pairs[found])], ["pair", "n"])
@@ -162,16 +188,14 @@ def words_with_contexts(texts: DataFrame, words: list[bytes], class_of: np.ndarr
             columns = [word, pa.array(own.astype(np.int32)), pa.array(before.astype(np.int32)), pa.array(n)]
             return pa.RecordBatch.from_arrays(columns, ["word", "class", "before", "n"])
 
-        for batch in text_slices(batches, 0):
-            split = [words_of(t) for t in texts_of(batch, 0)]
-            tokens = number(split, end)
+        for batch in text_slices(batches, 0, WORD_SLICE_BYTES):
+            tokens, _, others = number(batch.column(0))
             before = class_of[np.append(end, tokens[:-1])]
             held = tokens < len(words)
             np.add.at(listed, tokens[held] * CLASSES + before[held], 1)
             ends += np.bincount(before[tokens == end], minlength=CLASSES)
             rare = np.flatnonzero(~held & (tokens < end))
-            flat = [w for t in split for w in (*t, END)]
-            yield rows(pa.array([flat[i] for i in rare.tolist()], pa.binary()), class_of[tokens[rare]], before[rare], np.ones(len(rare), np.int64))
+            yield rows(others, class_of[tokens[rare]], before[rare], np.ones(len(rare), np.int64))
         found = np.flatnonzero(listed)
         yield rows(pa.array(words, pa.binary()).take(pa.array(found // CLASSES)), class_of[found // CLASSES], found % CLASSES, listed[found])
         found = np.flatnonzero(ends)
@@ -281,19 +305,16 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, context, class_of, log_counts, steps_to = shared.value
         number, end, row = Numbered(words, len(words)), len(class_of) - 1, TaskContext.get().partitionId() << 33
-        for batch in text_slices(batches):
-            texts = [words_of(t) for t in texts_of(batch)]
-            tokens = number(texts, end)
-            lengths = np.array([len(t) + 1 for t in texts])
+        for batch in text_slices(batches, 1, WORD_SLICE_BYTES):
+            tokens, lengths, others = number(batch.column(1))
             starts = np.append(0, np.cumsum(lengths)[:-1])
             before = context[np.append(end, tokens[:-1])]
             steps = steps_to[before, class_of[tokens]]
             rare = (tokens >= len(words)) & (tokens < end)
-            flat = [w for t in texts for w in (*t, b"")]
             bounds = np.append(0, np.cumsum(np.add.reduceat(rare.astype(np.int64), starts)))
             at = np.flatnonzero(rare)
             seen = pa.StructArray.from_arrays(
-                [pa.array([flat[i] for i in at.tolist()], pa.binary()), pa.array(before[at].astype(np.int32)), pa.array(steps[at])],
+                [others, pa.array(before[at].astype(np.int32)), pa.array(steps[at])],
                 ["word", "before", "step"],
             )
             columns = [

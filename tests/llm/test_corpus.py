@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -207,6 +208,20 @@ def test_boilerplate_does_not_part_the_text():
             assert main_text.main_text(page, {"p": 0.9}).split() == ["a"] * first + ["b"] * last
 
 
+def test_tokens_of_whole_columns_equal_those_of_single_texts():
+    texts = [*ODD, " \tTwo  Été\x0b\x00x \r\n", "é", "one É one", None]
+    expected = [class_model.words_of(t or "") for t in texts]
+    listed = [b"one", "été,".encode(), b"two"]
+    column = pa.array(["left out", *texts])[1:]
+    tokens, lengths, others = class_model.Numbered(listed, 5)(column)
+    numbers = {w: listed.index(w) if w in listed else 5 + class_model.ending(w) for ws in expected for w in ws}
+    end = 5 + class_model.ENDING_UNITS
+    assert tokens.tolist() == [n for ws in expected for n in (*map(numbers.get, ws), end)]
+    assert lengths.tolist() == [len(ws) + 1 for ws in expected]
+    assert others.to_pylist() == [w for ws in expected for w in ws if w not in listed]
+    assert [len(x) for x in class_model.Numbered([], 0)(pa.array([], pa.string()))] == [0, 0, 0]
+
+
 def test_class_model_counts_and_beats_word_counts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
     training = docs.where("doc_id % 7 <> 2")
