@@ -18,20 +18,20 @@ def components(edges: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: every node links its larger neighbours to its smallest one, then its
     smaller neighbours and itself.  Each step keeps components and shortens paths, so that only stars remain; tables
-    never hold more rows than there are edges, however large a component is.
+    never hold more rows than there are edges, however large a component is.  Every step is stored, which keeps plans short:
+    planning and compiling long ones takes much of the driver's memory, however few edges there are.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     edges, seen = stored(edges, "edges"), None
     while True:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        both = edges.selectExpr("inline(array(struct(u, v), struct(v AS u, u AS v)))")
         large = both.join(_lowest(both), "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v"))
-        large = large.distinct()
-        joined = large.join(_lowest(large), "u")
-        small = joined.where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
-        edges = stored(small.unionByName(joined.select("u", F.col("low").alias("v"))).distinct(), "edges")
+        large = stored(large.distinct(), "edges")
+        small = large.join(_lowest(large), "u").selectExpr("inline(array(struct(u, low AS v), struct(v AS u, low AS v)))")
+        edges = stored(small.where("u <> v").distinct(), "edges")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == seen:
             break
         seen = state
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
+    return stored(edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots), "components")

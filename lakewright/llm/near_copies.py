@@ -149,7 +149,7 @@ def links_between(led: DataFrame, least: float) -> DataFrame:
     mixed = led.groupBy("a").agg(
         F.min("component").alias("x"), F.max("component").alias("y"), F.min("size").alias("smallest")
     )
-    led = led.join(mixed.where("x <> y").select("a", "smallest"), "a")
+    led = led.join(stored(mixed.where("x <> y").select("a", "smallest"), "mixed"), "a")
     least_common = F.ceil(least / (1 + least) * (F.col("size") + F.col("smallest")) - 1e-9)
     needed = F.greatest(least_common - F.col("common"), F.lit(1))
     own = led.select("a", "b", "component", (F.size("own") - needed + 1).alias("first"), F.explode("own").alias("own"))
@@ -157,7 +157,7 @@ def links_between(led: DataFrame, least: float) -> DataFrame:
     own = own.join(own.groupBy("a", "own").agg(F.count("*").alias("texts")), ["a", "own"])
     rare_first = Window.partitionBy("a", "b").orderBy("texts", "own")
     own = own.withColumn("rank", F.row_number().over(rare_first)).where("rank <= first and texts > 1")
-    one = own.select("a", "own", "b", "component")
+    one = stored(own.select("a", "own", "b", "component"), "rare")
     apart = F.col("component") != F.col("component2")
     shared = one.join(one.toDF("a", "own", "b2", "component2"), ["a", "own"]).where(apart & F.expr("b < b2"))
 

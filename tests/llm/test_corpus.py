@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
+import io
 import math
 import os
 import re
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lakewright.llm import (
     class_model,
+    components,
     fingerprints,
     jobs,
     language,
@@ -27,6 +30,7 @@ from lakewright.llm import (
     url_rules,
     word_bpe,
 )
+from lakewright.llm.batches import stored
 
 # Invented texts: a null, blanks, repeats, symbols outside the common scripts, and one without any white space.
 ODD = [None, "", "   ", "one", "one", "Été, it's 12½ €", "漢字 かな 한국어 😀", "a" * 3000, "x <|endoftext|> y", "\x1c\x85\u2003z"]
@@ -163,6 +167,24 @@ def test_copies_that_repeat_a_passage_are_found(spark):
     assert {r.doc_id: r.class_id for r in found} == {i: i // 2 * 2 for i in range(24)}
 
 
+def test_near_copies_are_found_in_short_steps(spark, monkeypatch):
+    # The driver plans and compiles each step as a whole, so long plans take its memory however few rows there are.
+    lengths = []
+
+    def measured(df, name):
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            df.explain()
+        lengths.append(len(plan.getvalue().splitlines()))
+        return stored(df, name)
+
+    for module in (components, near_copies):
+        monkeypatch.setattr(module, "stored", measured)
+    texts = [" ".join(f"w{i}" for i in range(start, start + 60)) for start in (0, 1, 2, 500, 501)]
+    found = near_copies.copy_classes(documents(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {0: 0, 1: 0, 2: 0, 3: 3, 4: 3}
+    assert max(lengths) < 60
+
+
 def test_fingerprints_tell_like_texts(spark):
     texts = ["red green blue " * 40, "red green blue " * 40, " ".join(f"w{i}" for i in range(400)), *ODD]
     rows = {r.doc_id: r for r in fingerprints.edited_likeness(documents(spark, texts)).collect()}
