@@ -350,6 +350,28 @@ def test_pipeline_keeps_one_of_each_class(spark, sf001):
     assert packed.select("doc_id").distinct().count() == docs.count()
 
 
+def test_pipeline_hands_texts_to_python_in_small_batches(spark, sf0001, monkeypatch):
+    import corpus_pipeline
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["bytes"])
+
+    long = spark.range(0, 1500, 1, 1).select("id", F.repeat(F.lit("ten bytes "), 1000).alias("text"))
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    for stage in (corpus_pipeline.identify_languages, corpus_pipeline.pack_sequences):
+        spark.conf.unset(corpus_pipeline.BATCH_BYTES)
+        stage(spark, docs, sf0001)
+        found = [r.bytes for r in long.mapInArrow(sizes, "bytes long").collect()]
+        assert sum(found) > 15_000_000 and max(found) < 5_000_000, stage.__name__
+
+    spark.conf.set(corpus_pipeline.BATCH_BYTES, "32m")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1])
+    corpus_pipeline.run(spark, sf0001)
+    assert spark.conf.get(corpus_pipeline.BATCH_BYTES) in ("32m", "33554432b")
+    spark.conf.unset(corpus_pipeline.BATCH_BYTES)
+
+
 def test_near_copy_removal_keeps_one_row_of_each_text(spark, sf001):
     import corpus_pipeline
 
